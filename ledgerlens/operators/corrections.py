@@ -77,7 +77,10 @@ def correction_summary(corrections_raw: DataFrame, raw_tx: DataFrame) -> DataFra
     corr = normalize_corrections(corrections_raw)
     known = raw_tx.select("transaction_id").distinct().withColumn("known", F.lit(True))
     j = corr.join(known, "transaction_id", "left")
-    empty = (c("op_kind") == "update") & F.coalesce(*[c(f) for f in CORRECTED_FIELDS]).isNull()
+    all_null = None
+    for f in CORRECTED_FIELDS:
+        all_null = c(f).isNull() if all_null is None else all_null & c(f).isNull()
+    empty = (c("op_kind") == "update") & all_null
     return j.groupBy("op_kind").agg(
         F.count_distinct("correction_id").alias("corrections"),
         F.count_distinct("transaction_id").alias("transactions"),

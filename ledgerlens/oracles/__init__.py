@@ -1,0 +1,32 @@
+"""DuckDB SQL that states what a report returns, used to test the reports.
+
+Each ``*.sql`` file in this folder is named after the report it checks and
+reads the raw tables (``bank_transactions``, ``landing_lines``,
+``txn_corrections``) registered as views. ``canonical.sql`` holds the shared
+normalisation, prepended to every query as the ``canonical`` CTE.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def canonical_cte() -> str:
+    return (_HERE / "canonical.sql").read_text()
+
+
+def oracle_queries() -> dict[str, str]:
+    """Report name -> complete DuckDB statement."""
+    cte = canonical_cte().strip().rstrip(";")
+    out = {}
+    for path in sorted(_HERE.glob("*.sql")):
+        if path.stem == "canonical":
+            continue
+        body = path.read_text().strip().rstrip(";")
+        if body.upper().startswith("WITH "):
+            out[path.stem] = f"WITH canonical AS ({cte}), {body[5:]}"
+        else:
+            out[path.stem] = f"WITH canonical AS ({cte}) {body}"
+    return out

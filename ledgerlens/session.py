@@ -4,7 +4,7 @@ Jobs that store tables or checkpoints never invent a machine-local folder:
 they read the locations from the session configuration so that a cluster can
 point them at shared storage.
 
-* ``ledgerlens.storage.dir``  where stored tables are written; defaults to
+* ``spark.ledgerlens.storage.dir``  where stored tables are written; defaults to
   ``spark.sql.warehouse.dir``.
 * ``spark.checkpoint.dir``    where ``DataFrame.checkpoint`` writes; when the
   session has none, a ``_checkpoints`` folder under the storage dir is used.
@@ -16,7 +16,7 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
-STORAGE_DIR_KEY = "ledgerlens.storage.dir"
+STORAGE_DIR_KEY = "spark.ledgerlens.storage.dir"
 
 # Settings every ledgerlens session wants: adaptive execution with skew-join
 # splitting (one account may hold a large share of all rows), UTC as the
