@@ -1,0 +1,68 @@
+"""Registry of DuckDB statements that state what each report returns.
+
+Keys are report names; each statement reads the raw tables registered as
+DuckDB views named ``bank_transactions``, ``landing_lines`` and
+``txn_corrections``. The tests compare every report with its statement.
+"""
+
+from ledgerlens.operators import (
+    exploration_sql, segmentation_sql, patterns_sql, risk_sql, quality_sql, corrections_sql, behaviour_sql,
+)
+
+ORACLE_SQL = {
+    "amount_summary": exploration_sql.AMOUNT_SUMMARY_SQL,
+    "channel_breakdown": exploration_sql.CHANNEL_BREAKDOWN_SQL,
+    "dataset_overview": exploration_sql.DATASET_OVERVIEW_SQL,
+    "date_range": exploration_sql.DATE_RANGE_SQL,
+    "duplicate_transactions": exploration_sql.DUPLICATE_TRANSACTIONS_SQL,
+    "login_attempt_distribution": exploration_sql.LOGIN_ATTEMPT_DISTRIBUTION_SQL,
+    "merchant_summary": exploration_sql.MERCHANT_SUMMARY_SQL,
+    "occupation_distribution": exploration_sql.OCCUPATION_DISTRIBUTION_SQL,
+    "top_accounts": exploration_sql.TOP_ACCOUNTS_SQL,
+    "transaction_count": exploration_sql.TRANSACTION_COUNT_SQL,
+    "type_breakdown": exploration_sql.TYPE_BREAKDOWN_SQL,
+    "account_segments": segmentation_sql.ACCOUNT_SEGMENTS_SQL,
+    "monthly_segment_volume": segmentation_sql.MONTHLY_SEGMENT_VOLUME_SQL,
+    "occupation_profile": segmentation_sql.OCCUPATION_PROFILE_SQL,
+    "segment_by_occupation": segmentation_sql.SEGMENT_BY_OCCUPATION_SQL,
+    "segment_channel_mix": segmentation_sql.SEGMENT_CHANNEL_MIX_SQL,
+    "segment_distribution": segmentation_sql.SEGMENT_DISTRIBUTION_SQL,
+    "segment_profile": segmentation_sql.SEGMENT_PROFILE_SQL,
+    "active_accounts": patterns_sql.ACTIVE_ACCOUNTS_SQL,
+    "channel_type_stats": patterns_sql.CHANNEL_TYPE_STATS_SQL,
+    "daily_volume": patterns_sql.DAILY_VOLUME_SQL,
+    "monthly_channel_outliers": patterns_sql.MONTHLY_CHANNEL_OUTLIERS_SQL,
+    "monthly_channel_share": patterns_sql.MONTHLY_CHANNEL_SHARE_SQL,
+    "monthly_channel_volume": patterns_sql.MONTHLY_CHANNEL_VOLUME_SQL,
+    "monthly_outliers": patterns_sql.MONTHLY_OUTLIERS_SQL,
+    "monthly_trend": patterns_sql.MONTHLY_TREND_SQL,
+    "month_completeness": patterns_sql.MONTH_COMPLETENESS_SQL,
+    "weekday_coverage": patterns_sql.WEEKDAY_COVERAGE_SQL,
+    "weekday_distribution": patterns_sql.WEEKDAY_DISTRIBUTION_SQL,
+    "account_profile": risk_sql.ACCOUNT_PROFILE_SQL,
+    "channel_risk_rates": risk_sql.CHANNEL_RISK_RATES_SQL,
+    "flagged_accounts": risk_sql.FLAGGED_ACCOUNTS_SQL,
+    "priority_cases": risk_sql.PRIORITY_CASES_SQL,
+    "risk_by_month": risk_sql.RISK_BY_MONTH_SQL,
+    "risk_by_segment": risk_sql.RISK_BY_SEGMENT_SQL,
+    "risk_scores": risk_sql.RISK_SCORES_SQL,
+    "risk_score_distribution": risk_sql.RISK_SCORE_DISTRIBUTION_SQL,
+    "risk_signal_counts": risk_sql.RISK_SIGNAL_COUNTS_SQL,
+    "scored_transactions": risk_sql.SCORED_TRANSACTIONS_SQL,
+    "spend_deviation": risk_sql.SPEND_DEVIATION_SQL,
+    "arrival_delay_distribution": quality_sql.ARRIVAL_DELAY_DISTRIBUTION_SQL,
+    "conflicting_duplicates": quality_sql.CONFLICTING_DUPLICATES_SQL,
+    "deduplicate_transactions": quality_sql.DEDUPLICATE_TRANSACTIONS_SQL,
+    "late_arrivals": quality_sql.LATE_ARRIVALS_SQL,
+    "occupation_conflicts": quality_sql.OCCUPATION_CONFLICTS_SQL,
+    "occupation_labels": quality_sql.OCCUPATION_LABELS_SQL,
+    "shared_devices": quality_sql.SHARED_DEVICES_SQL,
+    "validate_transactions": quality_sql.VALIDATE_TRANSACTIONS_SQL,
+    "validation_summary": quality_sql.VALIDATION_SUMMARY_SQL,
+    "apply_corrections": corrections_sql.APPLY_CORRECTIONS_SQL,
+    "correction_summary": corrections_sql.CORRECTION_SUMMARY_SQL,
+    "orphan_corrections": corrections_sql.ORPHAN_CORRECTIONS_SQL,
+    "account_sessions": behaviour_sql.ACCOUNT_SESSIONS_SQL,
+    "account_velocity": behaviour_sql.ACCOUNT_VELOCITY_SQL,
+    "trailing_spend_flags": behaviour_sql.TRAILING_SPEND_FLAGS_SQL,
+}
