@@ -21,18 +21,22 @@ ISSUE_CODES = ["bad_amount", "bad_channel", "bad_date", "bad_login", "bad_type",
                "missing_account", "missing_balance"]
 
 
-def deduplicate_transactions(tx: DataFrame) -> DataFrame:
+def deduplicate_transactions(tx: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """One current version per transaction id.
 
     ``max`` of a struct ordered by :data:`VERSION_ORDER` (NULL lowest) is an
     ordinary aggregate, so repeats collapse in the partial aggregation before
     the shuffle and a much-repeated id never piles up in one task. Running it
     on its own output returns the same rows.
+
+    ``extra_keys`` are columns functionally dependent on the id (such as a
+    storage bucket) to keep in the output; grouping by them lets a caller
+    that has already partitioned by them avoid another shuffle.
     """
     best = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER])).alias("v")
-    return (tx.groupBy("transaction_id").agg(best)
-            .select("transaction_id", *[F.col(f"v.{c}").alias(c) for c in VERSION_ORDER])
-            .select(*CANONICAL_NAMES))
+    return (tx.groupBy(*extra_keys, "transaction_id").agg(best)
+            .select(*extra_keys, "transaction_id", *[F.col(f"v.{c}").alias(c) for c in VERSION_ORDER])
+            .select(*CANONICAL_NAMES, *extra_keys))
 
 
 def conflicting_duplicates(tx: DataFrame) -> DataFrame:

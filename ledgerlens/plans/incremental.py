@@ -24,6 +24,9 @@ from ledgerlens.schema import CANONICAL_NAMES
 from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.sources.ledger import normalize_transactions
 
+# Hash buckets of the stored table. A run rewrites the buckets its rows
+# touch, so the count trades file size against rewrite volume; size it so a
+# bucket stays within a few hundred megabytes.
 BUCKETS = 64
 
 
@@ -53,7 +56,10 @@ def upsert_transactions(spark: SparkSession, incoming: DataFrame, data_dir: str)
         merged_input = current.select(*CANONICAL_NAMES).unionByName(incoming.select(*CANONICAL_NAMES))
     else:
         merged_input = incoming.select(*CANONICAL_NAMES)
-    merged = deduplicate_transactions(merged_input).withColumn("bucket", _bucket()).checkpoint(eager=True)
+    # one shuffle: rows of a bucket meet in one task, are deduplicated there
+    # and written as one file per bucket
+    by_bucket = merged_input.withColumn("bucket", _bucket()).repartition("bucket")
+    merged = deduplicate_transactions(by_bucket, extra_keys=("bucket",)).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(data_dir))
     return merged

@@ -10,6 +10,8 @@ stored rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from ledgerlens.operators import (
     segmentation,
 )
 from ledgerlens.plans import incremental
-from ledgerlens.session import table_path
+from ledgerlens.session import ensure_checkpoint_dir, table_path
 from ledgerlens.sources import landing
 from ledgerlens.sources.ledger import (
     load_transactions as _load, read_corrections, read_landing_lines, read_raw_transactions,
@@ -89,9 +91,10 @@ def validate_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Parse landed export lines: store accepted rows as canonical
     transactions and rejected lines in a quarantine table."""
-    lines = _lines(spark, folder)
-    store_table(landing.landing_quarantine(lines), table_path(spark, "landing_quarantine", folder))
-    return store_table(landing.ingest_landing_lines(lines),
+    ensure_checkpoint_dir(spark)
+    classified = landing.classify_lines(_lines(spark, folder)).checkpoint(eager=True)
+    store_table(landing.landing_quarantine(classified), table_path(spark, "landing_quarantine", folder))
+    return store_table(landing.ingest_landing_lines(classified),
                        table_path(spark, "landed_transactions", folder))
 
 
@@ -362,17 +365,22 @@ PUBLISHED_REPORTS = [
 ]
 
 
-def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
+def publish_reports(spark: SparkSession, folder: str, parallel: int = 4) -> DataFrame:
     """Run the standard reports and store each as a table named after it.
 
     Each report is materialised before its table is replaced, so a report
     that fails leaves the tables already published (and its own earlier
-    version) intact. Returns a manifest of report names and row counts.
+    version) intact. Reports are independent Spark jobs and are submitted
+    from ``parallel`` threads so that small reports share the cluster.
+    Returns a manifest of report names and row counts.
     """
     registry = globals()
-    manifest = []
-    for name in PUBLISHED_REPORTS:
+
+    def publish(name: str) -> tuple[str, int]:
         stored = replace_table_safely(registry[name](spark, folder),
                                       table_path(spark, f"reports/{name}", folder))
-        manifest.append((name, stored.count()))
+        return name, stored.count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        manifest = list(pool.map(publish, PUBLISHED_REPORTS))
     return spark.createDataFrame(manifest, "report_name string, row_count bigint")

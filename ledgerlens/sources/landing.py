@@ -47,9 +47,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     c = F.col
     text = F.regexp_replace(c("line"), "\r$", "")
     text = F.when(c("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
-    df = lines.withColumn("clean", text)
-    df = df.withColumn("fields", F.transform(F.regexp_extract_all(c("clean"), F.lit(FIELD_PATTERN), 1),
-                                             _clean_field))
+    fields = F.transform(F.regexp_extract_all(c("clean"), F.lit(FIELD_PATTERN), 1), _clean_field)
+    # The split is produced by a generator (one output row per line): filters
+    # on the status below cannot be pushed beneath it, so the quote-aware
+    # split runs once per line instead of once per use.
+    df = lines.withColumn("clean", text).select(
+        "*", F.inline(F.array(F.struct(fields.alias("fields")))))
     n = F.size("fields")
     skipped = (c("clean") == F.lit("")) | (c("clean") == F.lit(EXPORT_HEADER))
 
@@ -88,14 +91,21 @@ def _to_canonical(df: DataFrame) -> DataFrame:
     )
 
 
+def _classified(lines: DataFrame) -> DataFrame:
+    return lines if "status" in lines.columns else classify_lines(lines)
+
+
 def ingest_landing_lines(lines: DataFrame) -> DataFrame:
-    """Accepted lines parsed into canonical transactions, keeping their origin."""
-    return _to_canonical(classify_lines(lines).where(F.col("status") == ACCEPTED))
+    """Accepted lines parsed into canonical transactions, keeping their origin.
+
+    Takes raw landed lines, or lines already passed through
+    :func:`classify_lines`."""
+    return _to_canonical(_classified(lines).where(F.col("status") == ACCEPTED))
 
 
 def landing_quarantine(lines: DataFrame) -> DataFrame:
     """Lines that are neither skipped nor accepted, with the first failed check."""
-    return (classify_lines(lines).where(F.col("status") == REJECTED)
+    return (_classified(lines).where(F.col("status") == REJECTED)
             .select("file_name", "line_no", "line", "reason"))
 
 
