@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 def with_grand_total(grouped: DataFrame, column: str, alias: str) -> DataFrame:
     """Attach the sum of ``column`` over all rows of ``grouped`` to every row.
 
-    The total is a single-row global aggregate, broadcast to the groups, so
-    this works for any number of groups (unlike an unpartitioned window,
-    which would pull every group into one task).
+    The total is a single-row global aggregate (its size is fixed), broadcast
+    and equi-joined on a constant key, so this works for any number of groups
+    (unlike an unpartitioned window, which would pull every group into one
+    task).
     """
-    total = grouped.agg(F.sum(column).alias(alias))
-    return grouped.join(F.broadcast(total), how="left")
+    total = grouped.agg(F.sum(column).alias(alias)).withColumn("__one", F.lit(1))
+    return (grouped.withColumn("__one", F.lit(1))
+            .join(F.broadcast(total), "__one", "left").drop("__one"))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str],

@@ -105,23 +105,20 @@ def spend_deviation(tx: DataFrame, limit: int | None = 20) -> DataFrame:
                     num_scale=2).alias("deviation"),
     )
     if limit is not None:
-        top = dev.orderBy(c("deviation").desc_nulls_last(), c("transaction_id").asc()).limit(limit)
-        keys = top.select("account_id", "amount").distinct()
-        cand = F.broadcast(keys.select(c("account_id").alias("k_account"),
-                                       c("amount").alias("k_amount")))
-        larger = tx.select("account_id", "amount").join(
-            cand,
-            c("account_id").eqNullSafe(c("k_account"))
-            & ((c("amount") > c("k_amount")) | (c("k_amount").isNull() & c("amount").isNotNull())),
-            "inner",
-        ).groupBy("k_account", "k_amount").agg(F.count(F.lit(1)).alias("larger"))
-        ranked = null_safe_join(
-            top, larger.select(c("k_account").alias("account_id"), c("k_amount").alias("amount"),
-                               "larger"),
-            ["account_id", "amount"], "left")
-        ranked = ranked.withColumn(
-            "spend_rank", (F.coalesce(c("larger"), F.lit(0)) + 1).cast("int"))
-        out = ranked.orderBy(c("deviation").desc_nulls_last(), c("transaction_id").asc())
+        top = (dev.orderBy(c("deviation").desc_nulls_last(), c("transaction_id").asc()).limit(limit)
+               .withColumn("cid", F.monotonically_increasing_id()))
+        cand = F.broadcast(top.select(*[c(x).alias(f"k_{x}") for x in top.columns]))
+        # every candidate meets at least its own row: amounts >= its own
+        # (or, for a NULL amount, all rows of the account)
+        same_account = c("account_id").eqNullSafe(c("k_account_id"))
+        reach = (c("amount") >= c("k_amount")) | c("k_amount").isNull()
+        larger = F.when(c("k_amount").isNull(), c("amount").isNotNull()).otherwise(c("amount") > c("k_amount"))
+        ranked = (tx.select("account_id", "amount").join(cand, same_account & reach, "inner")
+                  .groupBy(*[f"k_{x}" for x in top.columns])
+                  .agg(F.count_if(larger).alias("larger")))
+        out = ranked.select(*[c(f"k_{x}").alias(x) for x in top.columns],
+                            (c("larger") + 1).cast("int").alias("spend_rank"))
+        out = out.orderBy(c("deviation").desc_nulls_last(), c("transaction_id").asc())
     else:
         per_amount = tx.groupBy("account_id", "amount").agg(F.count(F.lit(1)).alias("n"))
         w = (Window.partitionBy("account_id").orderBy(c("amount").desc_nulls_last())

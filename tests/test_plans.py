@@ -11,6 +11,8 @@ from tests.conftest import data_root
 
 @pytest.fixture(scope="module")
 def tx(spark):
+    # plans are inspected, so no earlier test's cached copy may stand in for the scan
+    spark.catalog.clearCache()
     return load_transactions(spark, f"{data_root()}/sf0.01/bank_transactions.parquet")
 
 
