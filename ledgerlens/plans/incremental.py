@@ -34,6 +34,12 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64("transaction_id"), F.lit(BUCKETS)).cast("int")
 
 
+def _ntz(value) -> F.Column:
+    """A zone-less timestamp literal from a naive datetime, independent of
+    both the Python process and the session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(0).collect()
@@ -80,9 +86,9 @@ def run_incremental_load(spark: SparkSession, raw: DataFrame, table_dir: str,
     mark = committed_mark(spark, table_dir)
     batch = raw
     if mark is not None:
-        batch = batch.where(F.col("received_at") >= F.lit(mark))
+        batch = batch.where(F.col("received_at") >= _ntz(mark))
     if until is not None:
-        batch = batch.where(F.col("received_at") < F.lit(until))
+        batch = batch.where(F.col("received_at") < _ntz(until))
     ensure_checkpoint_dir(spark)
     batch = batch.checkpoint(eager=True)
     stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("received_at").alias("mx")).first()

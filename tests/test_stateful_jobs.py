@@ -132,3 +132,23 @@ def test_validation_splits_ledger(spark):
     from ledgerlens.session import table_path
     clean = spark.read.parquet(table_path(spark, "clean_transactions", folder)).count()
     assert bad + clean == read_raw_transactions(spark, _ledger(spark)).count()
+
+
+def test_deduplication_is_idempotent(spark, expected_dedup):
+    again = quality.deduplicate_transactions(expected_dedup)
+    _same(again, expected_dedup)
+    assert expected_dedup.select("transaction_id").distinct().count() == expected_dedup.count()
+
+
+def test_incremental_load_ignores_session_time_zone(spark, expected_dedup):
+    raw = read_raw_transactions(spark, _ledger(spark))
+    table_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/tz"
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        bounds = raw.agg(F.min("received_at"), F.max("received_at")).first()
+        incremental.run_incremental_load(spark, raw, table_dir, until=bounds[0] + (bounds[1] - bounds[0]) / 2)
+        incremental.run_incremental_load(spark, raw, table_dir)
+        _same(incremental.read_loaded_table(spark, table_dir), expected_dedup)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
