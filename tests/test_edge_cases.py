@@ -20,6 +20,7 @@ def _row(tid, acc, amt, ts, typ, ch, login, bal, occ):
             Decimal(bal) if bal else None, occ, None, None, None, datetime(2024, 2, 1))
 
 
+# Made-up ledger rows for the test, one edge case or boundary each.
 EDGE_ROWS = [
     _row("T01", "A", "1000.00", "2023-01-01 09:00:00", "Debit", "ATM", 1, "100.00", "Doctor"),
     _row("T02", "A", "2000.00", "2023-01-02 09:00:00", "Credit", "Branch", 1, "300.00", "Student"),

@@ -103,7 +103,7 @@ def test_handmade_lines(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_landing_lines_match_reference_parser(spark, scale):
+def test_landing_lines_match_plain_python_parser(spark, scale):
     lines = read_landing_lines(spark, f"{data_root()}/{scale}/landing_lines.parquet")
     _check(landing.classify_lines(lines))
     quarantine = landing.landing_quarantine(lines).count()
