@@ -90,11 +90,12 @@ def run_incremental_load(spark: SparkSession, raw: DataFrame, table_dir: str,
     if until is not None:
         batch = batch.where(F.col("received_at") < _ntz(until))
     ensure_checkpoint_dir(spark)
-    batch = batch.checkpoint(eager=True)
-    stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("received_at").alias("mx")).first()
+    # materialise the run's rows once, so the mark and the upsert see the same rows
+    incoming = normalize_transactions(batch).checkpoint(eager=True)
+    stats = incoming.agg(F.count(F.lit(1)).alias("n"), F.max("received_at").alias("mx")).first()
     if stats["n"] == 0:
         return 0
-    upsert_transactions(spark, normalize_transactions(batch), f"{table_dir}/data")
+    upsert_transactions(spark, incoming, f"{table_dir}/data")
     new_mark = stats["mx"] if mark is None or stats["mx"] > mark else mark
     spark.createDataFrame([(str(uuid.uuid4()), new_mark)], "run_id string, mark timestamp_ntz") \
         .write.mode("append").parquet(f"{table_dir}/_marks")
