@@ -36,3 +36,17 @@ def replace_table_safely(df: DataFrame, path: str, fmt: str = "parquet") -> Data
     ensure_checkpoint_dir(df.sparkSession)
     staged = df.checkpoint(eager=True)
     return store_table(staged, path, fmt)
+
+
+def write_reports(results: dict[str, DataFrame], path: str, fmt: str = "parquet") -> dict[str, str]:
+    """Store each named result as a table ``<path>/<name>``; returns the
+    locations. CSV output gets a header line."""
+    locations = {}
+    for name, df in results.items():
+        target = f"{path.rstrip('/')}/{name}"
+        writer = df.write.mode("overwrite").format(fmt)
+        if fmt == "csv":
+            writer = writer.option("header", True)
+        writer.save(target)
+        locations[name] = target
+    return locations

@@ -152,3 +152,21 @@ def test_incremental_load_ignores_session_time_zone(spark, expected_dedup):
         _same(incremental.read_loaded_table(spark, table_dir), expected_dedup)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_failed_report_leaves_published_tables(spark, monkeypatch):
+    folder = f"{data_root()}/sf0.001"
+    jobs.publish_reports(spark, folder)
+    from ledgerlens.session import table_path
+    path = table_path(spark, "reports/top_accounts", folder)
+    before = rows_of([tuple(r) for r in spark.read.parquet(path).collect()])
+
+    def broken(spark_, folder_):
+        return jobs.top_accounts(spark_, folder_).withColumn(
+            "total_spend", F.raise_error(F.lit("report failed on purpose")))
+
+    monkeypatch.setattr(jobs, "top_accounts", broken)
+    with pytest.raises(Exception):
+        jobs.publish_reports(spark, folder)
+    after = rows_of([tuple(r) for r in spark.read.parquet(path).collect()])
+    assert after == before
