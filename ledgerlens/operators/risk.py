@@ -244,6 +244,39 @@ def risk_by_month(tx: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     return g.select("*", percentage(c("flagged"), c("transactions")).alias("pct_flagged"))
 
 
+def account_tier_transitions(tx: DataFrame, tiers: ValueTiers = DEFAULT_TIERS,
+                             rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """Month-over-month movement of accounts between value tiers, with risk.
+
+    An account's tier at the end of a month in which it was active comes
+    from its running total value up to that month (the bounds of
+    account_segments, over rows with a transaction time). from_tier is the
+    tier at the end of its previous active month, NULL in its first one.
+    Per (month, from_tier, to_tier): accounts, accounts that raised a risk
+    signal in that month (as in the risk reports) and their share, so fast
+    climbers can be compared with accounts that stay put.
+
+    Rows are aggregated per (account, month) before any window, so the
+    running total sees at most one row per month of an account, however
+    many transactions it holds.
+    """
+    c = F.col
+    s = scored_rows(tx, rules, tiers).where(c("transaction_ts").isNotNull())
+    per = s.groupBy("account_id", month(c("transaction_ts")).alias("month")).agg(
+        F.sum("amount").alias("spend"),
+        F.max((c("total_risk_flags") >= 1).cast("int")).alias("flagged"))
+    w = Window.partitionBy("account_id").orderBy("month")
+    running = F.sum("spend").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    tiered = per.select("account_id", "month", "flagged", tiers.label(running).alias("to_tier"))
+    moves = tiered.select("month", "flagged", "to_tier",
+                          F.lag("to_tier").over(w).alias("from_tier"))
+    g = moves.groupBy("month", "from_tier", "to_tier").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.sum("flagged").cast("long").alias("flagged_accounts"))
+    return g.select("month", "from_tier", "to_tier", "accounts", "flagged_accounts",
+                    percentage(c("flagged_accounts"), c("accounts")).alias("pct_flagged"))
+
+
 def stddev_spend_flags(tx: DataFrame, k: float = 2.0) -> DataFrame:
     """Rows more than ``k`` sample standard deviations above their account's
     mean amount (accounts with at least two amounts and a positive spread)."""
@@ -261,3 +294,51 @@ def stddev_spend_flags(tx: DataFrame, k: float = 2.0) -> DataFrame:
         F.round(c("sd"), 2).alias("account_stddev"),
         F.round((c("amount").cast("double") - mean) / c("sd"), 4).alias("z_score"),
     )
+
+
+RISK_CHANGE_COLUMNS = [
+    "transaction_id", "account_id", "change", "score_before", "score_after",
+    "flag_login_before", "flag_login_after", "flag_high_spend_before", "flag_high_spend_after",
+]
+
+
+def risk_changes(before: DataFrame, after: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """Transactions whose risk signals differ between two versions of a ledger.
+
+    Meant for a deduplicated ledger and the same ledger after corrections:
+    a corrected amount moves its account's mean, so rows the feed never
+    touched can gain or lose the high-spend signal too. Both versions are
+    scored in full (one account aggregate each) and matched on
+    transaction_id with a full outer join, shuffled on an id that is unique
+    on each side. Each version must hold one row per transaction id.
+
+    change is ``deleted`` (flagged before, gone after), ``added`` (flagged
+    and new after), ``raised`` / ``lowered`` (score up or down) or
+    ``swapped`` (same score, different signals). Rows unflagged in both
+    versions are left out.
+    """
+    c = F.col
+
+    def side(df: DataFrame, suffix: str) -> DataFrame:
+        return scored_rows(df, rules).select(
+            "transaction_id",
+            c("account_id").alias(f"account_{suffix}"),
+            c("total_risk_flags").alias(f"score_{suffix}"),
+            c("flag_login").alias(f"flag_login_{suffix}"),
+            c("flag_high_spend").alias(f"flag_high_spend_{suffix}"))
+
+    j = side(before, "before").join(side(after, "after"), "transaction_id", "full_outer")
+    change = (F.when(c("score_after").isNull(), F.lit("deleted"))
+              .when(c("score_before").isNull(), F.lit("added"))
+              .when(c("score_after") > c("score_before"), F.lit("raised"))
+              .when(c("score_after") < c("score_before"), F.lit("lowered"))
+              .when((c("flag_login_after") != c("flag_login_before"))
+                    | (c("flag_high_spend_after") != c("flag_high_spend_before")), F.lit("swapped")))
+    flagged = (F.coalesce(c("score_before"), F.lit(0)) + F.coalesce(c("score_after"), F.lit(0))) > 0
+    return (j.where(flagged)
+            .select("transaction_id",
+                    F.coalesce(c("account_after"), c("account_before")).alias("account_id"),
+                    change.alias("change"), "score_before", "score_after",
+                    "flag_login_before", "flag_login_after",
+                    "flag_high_spend_before", "flag_high_spend_after")
+            .where(c("change").isNotNull()))

@@ -1,6 +1,6 @@
 """DuckDB statements of the risk reports (see ``risk.py``)."""
 
-from ledgerlens.operators.segmentation_sql import ACCOUNT_GROUPS, TIER_MEANS
+from ledgerlens.operators.segmentation_sql import ACCOUNT_GROUPS, TIER, TIER_MEANS
 from ledgerlens.sources.ledger_sql import with_canonical
 from ledgerlens.sql_text import money_mean_cents, pct, ratio_units, round_ratio
 
@@ -117,3 +117,18 @@ SELECT account_id, count(*) AS transaction_count, CAST(sum(amount) AS DECIMAL(28
        max(login_attempts) AS max_login_attempts
 FROM canonical WHERE account_id IS NOT NULL GROUP BY account_id
 """)
+
+ACCOUNT_TIER_TRANSITIONS_SQL = with_canonical(f""", {SCORED},
+per AS (SELECT account_id, strftime(transaction_ts, '%Y-%m') AS month, sum(amount) AS spend,
+               max(CASE WHEN total_risk_flags >= 1 THEN 1 ELSE 0 END) AS flagged
+        FROM scored2 WHERE transaction_ts IS NOT NULL GROUP BY 1, 2),
+run AS (SELECT *, sum(spend) OVER (PARTITION BY account_id ORDER BY month
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
+        FROM per),
+tiered AS (SELECT *, {TIER.format(t="running")} AS to_tier FROM run),
+moves AS (SELECT *, lag(to_tier) OVER (PARTITION BY account_id ORDER BY month) AS from_tier
+          FROM tiered)
+SELECT month, from_tier, to_tier, count(*) AS accounts, CAST(sum(flagged) AS BIGINT) AS flagged_accounts,
+       {pct("sum(flagged)", "count(*)")} AS pct_flagged
+FROM moves GROUP BY 1, 2, 3
+""")

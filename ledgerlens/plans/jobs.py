@@ -282,6 +282,15 @@ def risk_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def stddev_spend_flags(spark: SparkSession, folder: str) -> DataFrame:
     return risk.stddev_spend_flags(_tx(spark, folder))
 
+def corrected_risk_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk signals that the corrections feed changes: the deduplicated ledger
+    scored before and after the feed is merged into it."""
+    dedup = _dedup(spark, folder)
+    return risk.risk_changes(dedup, corrections.apply_corrections(dedup, _corrections(spark, folder)))
+
+def account_tier_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.account_tier_transitions(_tx(spark, folder))
+
 
 def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return quality.conflicting_duplicates(_tx(spark, folder))
@@ -328,6 +337,9 @@ def trailing_spend_flags(spark: SparkSession, folder: str) -> DataFrame:
 def shared_devices(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.shared_devices(_tx(spark, folder))
 
+def device_change_signals(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.device_change_signals(_dedup(spark, folder))
+
 def account_link_groups(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.account_link_groups(_tx(spark, folder))
 

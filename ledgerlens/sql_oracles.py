@@ -44,6 +44,8 @@ ORACLE_SQL = {
     "flagged_accounts": risk_sql.FLAGGED_ACCOUNTS_SQL,
     "priority_cases": risk_sql.PRIORITY_CASES_SQL,
     "risk_by_month": risk_sql.RISK_BY_MONTH_SQL,
+    "account_tier_transitions": risk_sql.ACCOUNT_TIER_TRANSITIONS_SQL,
+    "device_change_signals": behaviour_sql.DEVICE_CHANGE_SIGNALS_SQL,
     "risk_by_segment": risk_sql.RISK_BY_SEGMENT_SQL,
     "risk_scores": risk_sql.RISK_SCORES_SQL,
     "risk_score_distribution": risk_sql.RISK_SCORE_DISTRIBUTION_SQL,
