@@ -11,7 +11,8 @@ CHANNELS = ["ATM", "Branch", "Online"]
 OCCUPATIONS = ["Doctor", "Engineer", "Retired", "Student"]
 
 # Accepted date text: a date, or a date and time separated by a blank or 'T'.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# \A and \z anchor the whole text; '$' would also accept a trailing line break.
+DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def trimmed_or_null(col: Column) -> Column:

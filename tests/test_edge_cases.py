@@ -6,7 +6,9 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlens.functions.labels import parse_transaction_time
 from ledgerlens.operators import exploration, patterns, quality, risk, segmentation
 from ledgerlens.schema import CANONICAL_TRANSACTIONS
 
@@ -156,3 +158,24 @@ def test_results_survive_repartitioning(edge):
     a = sorted(map(tuple, risk.risk_by_segment(edge).collect()))
     b = sorted(map(tuple, risk.risk_by_segment(edge.repartition(7)).collect()))
     assert a == b
+
+
+@pytest.mark.parametrize("text, want", [
+    ("2023-01-01", datetime(2023, 1, 1)),
+    (" 2023-01-01 10:11:12 ", datetime(2023, 1, 1, 10, 11, 12)),
+    ("2023-01-01T10:11:12", datetime(2023, 1, 1, 10, 11, 12)),
+    ("2023-01-01\n", None),
+    ("2023-01-01 10:11:12\n", None),
+    ("2023-02-30", None),
+    ("2023-01-01 24:00:00", None),
+    ("12023-01-01", None),
+    ("2023-1-01", None),
+    ("2023-01-01 10:11", None),
+    ("2023-01-01 10:11:12.5", None),
+    ("2023/01/01", None),
+    ("", None),
+    (None, None),
+])
+def test_transaction_time_layouts(spark, text, want):
+    df = spark.createDataFrame([(text,)], "s string")
+    assert df.select(parse_transaction_time(F.col("s")).alias("ts")).first().ts == want
