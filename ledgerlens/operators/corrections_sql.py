@@ -40,9 +40,11 @@ def _latest(field: str) -> str:
              ORDER BY u.changed_at DESC, u.correction_id DESC LIMIT 1)"""
 
 
-APPLY_CORRECTIONS_SQL = with_canonical(f""", {DEDUP}, {CORRECTIONS},
+# The corrected ledger as a CTE named ``corrected`` (needs DEDUP and CORRECTIONS).
+CORRECTED = f"""
 applicable AS (SELECT * FROM corr WHERE op_kind IN ('update', 'delete')
-               AND transaction_id IN (SELECT transaction_id FROM dedup))
+               AND transaction_id IN (SELECT transaction_id FROM dedup)),
+corrected AS (
 SELECT d.transaction_id, d.account_id, coalesce({_latest("amount")}, d.amount) AS amount, d.transaction_ts,
        coalesce({_latest("transaction_type")}, d.transaction_type) AS transaction_type,
        coalesce({_latest("channel")}, d.channel) AS channel, d.login_attempts, d.account_balance,
@@ -53,5 +55,9 @@ SELECT d.transaction_id, d.account_id, coalesce({_latest("amount")}, d.amount) A
        (SELECT max(changed_at) FROM applicable u WHERE u.transaction_id = d.transaction_id
             AND u.op_kind = 'update') AS last_changed_at
 FROM dedup d
-WHERE NOT EXISTS (SELECT 1 FROM applicable u WHERE u.transaction_id = d.transaction_id AND u.op_kind = 'delete')
+WHERE NOT EXISTS (SELECT 1 FROM applicable u WHERE u.transaction_id = d.transaction_id AND u.op_kind = 'delete'))
+"""
+
+APPLY_CORRECTIONS_SQL = with_canonical(f""", {DEDUP}, {CORRECTIONS}, {CORRECTED}
+SELECT * FROM corrected
 """)

@@ -1,5 +1,7 @@
 """DuckDB statements of the risk reports (see ``risk.py``)."""
 
+from ledgerlens.operators.corrections_sql import CORRECTED, CORRECTIONS
+from ledgerlens.operators.quality_sql import DEDUP
 from ledgerlens.operators.segmentation_sql import ACCOUNT_GROUPS, TIER, TIER_MEANS
 from ledgerlens.sources.ledger_sql import with_canonical
 from ledgerlens.sql_text import money_mean_cents, pct, ratio_units, round_ratio
@@ -132,3 +134,35 @@ SELECT month, from_tier, to_tier, count(*) AS accounts, CAST(sum(flagged) AS BIG
        {pct("sum(flagged)", "count(*)")} AS pct_flagged
 FROM moves GROUP BY 1, 2, 3
 """)
+
+
+def _signals(source: str, name: str) -> str:
+    """CTE ``name``: per row of ``source`` with an account, both risk flags."""
+    return f"""
+{name}_stats AS (SELECT account_id, {ratio_units("sum(amount) * 300", "count(amount) * 100")} AS threshold_cents
+                 FROM {source} WHERE account_id IS NOT NULL GROUP BY account_id),
+{name} AS (SELECT r.transaction_id, r.account_id,
+                  CASE WHEN r.login_attempts >= 3 THEN 1 ELSE 0 END AS flag_login,
+                  CASE WHEN r.amount * 100 > s.threshold_cents THEN 1 ELSE 0 END AS flag_high_spend
+           FROM {source} r JOIN {name}_stats s ON r.account_id = s.account_id)"""
+
+
+CORRECTED_RISK_CHANGES_SQL = with_canonical(f""", {DEDUP}, {CORRECTIONS}, {CORRECTED},
+{_signals("dedup", "before_sig")}, {_signals("corrected", "after_sig")},
+j AS (SELECT coalesce(a.transaction_id, b.transaction_id) AS transaction_id,
+             coalesce(a.account_id, b.account_id) AS account_id,
+             b.flag_login + b.flag_high_spend AS score_before, a.flag_login + a.flag_high_spend AS score_after,
+             b.flag_login AS flag_login_before, a.flag_login AS flag_login_after,
+             b.flag_high_spend AS flag_high_spend_before, a.flag_high_spend AS flag_high_spend_after
+      FROM before_sig b FULL OUTER JOIN after_sig a ON a.transaction_id = b.transaction_id),
+c AS (SELECT *, CASE WHEN score_after IS NULL THEN 'deleted'
+                     WHEN score_before IS NULL THEN 'added'
+                     WHEN score_after > score_before THEN 'raised'
+                     WHEN score_after < score_before THEN 'lowered'
+                     WHEN flag_login_after <> flag_login_before
+                          OR flag_high_spend_after <> flag_high_spend_before THEN 'swapped' END AS change
+      FROM j WHERE coalesce(score_before, 0) + coalesce(score_after, 0) > 0)
+SELECT transaction_id, account_id, change, score_before, score_after, flag_login_before, flag_login_after,
+       flag_high_spend_before, flag_high_spend_after
+FROM c WHERE change IS NOT NULL
+""")

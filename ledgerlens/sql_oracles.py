@@ -44,6 +44,7 @@ ORACLE_SQL = {
     "flagged_accounts": risk_sql.FLAGGED_ACCOUNTS_SQL,
     "priority_cases": risk_sql.PRIORITY_CASES_SQL,
     "risk_by_month": risk_sql.RISK_BY_MONTH_SQL,
+    "corrected_risk_changes": risk_sql.CORRECTED_RISK_CHANGES_SQL,
     "account_tier_transitions": risk_sql.ACCOUNT_TIER_TRANSITIONS_SQL,
     "device_change_signals": behaviour_sql.DEVICE_CHANGE_SIGNALS_SQL,
     "risk_by_segment": risk_sql.RISK_BY_SEGMENT_SQL,
