@@ -57,6 +57,17 @@ def test_link_groups_small_chain(spark):
     assert got == [("A", "A", 3), ("B", "A", 3), ("C", "A", 3)]
 
 
+def test_link_groups_refuse_an_unsettled_answer(spark):
+    # made-up chain A-B-C-D linked through devices; one round cannot settle it
+    rows = [("A", "d1"), ("B", "d1"), ("B", "d2"), ("C", "d2"), ("C", "d3"), ("D", "d3")]
+    df = spark.createDataFrame(rows, "account_id string, device_id string") \
+        .selectExpr("account_id", "device_id", "cast(null as string) as ip_address")
+    with pytest.raises(RuntimeError):
+        behaviour.account_link_groups(df, max_iterations=1)
+    got = sorted(map(tuple, behaviour.account_link_groups(df).collect()))
+    assert got == [("A", "A", 4), ("B", "A", 4), ("C", "A", 4), ("D", "A", 4)]
+
+
 def test_monthly_accounts_within_error(tx):
     exact = {r.month: r.n for r in tx.where(F.col("account_id").isNotNull()).groupBy(
         F.date_format("transaction_ts", "yyyy-MM").alias("month")).agg(
