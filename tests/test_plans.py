@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.operators import exploration, patterns, quality, risk, segmentation
+from ledgerlens.operators import behaviour, exploration, patterns, quality, risk, segmentation
 from ledgerlens.sources.ledger import load_transactions
 from tests.conftest import data_root
 
@@ -22,7 +22,8 @@ def plan(df) -> str:
 
 REPORTS = [exploration.amount_summary, exploration.top_accounts, segmentation.segment_profile,
            patterns.monthly_outliers, quality.deduplicate_transactions, risk.risk_scores,
-           risk.spend_deviation, risk.risk_by_segment]
+           risk.spend_deviation, risk.risk_by_segment, risk.account_tier_transitions,
+           behaviour.device_change_signals]
 
 
 @pytest.mark.parametrize("report", REPORTS, ids=lambda f: f.__name__)
@@ -49,3 +50,16 @@ def test_scan_reads_only_needed_columns(tx):
     read_schema = p[p.index("ReadSchema"):].split("\n")[0] if "ReadSchema" in p else ""
     assert "transaction_amount" in read_schema
     assert "ip_address" not in read_schema and "transaction_date" not in read_schema
+
+
+def test_tier_window_sees_monthly_aggregates(tx):
+    # the running-total window must sit on per-(account, month) sums, never on raw rows
+    p = plan(risk.account_tier_transitions(tx))
+    below_window = p[p.index("Window ["):]
+    assert below_window.index("HashAggregate") < below_window.index("Scan")
+
+
+def test_first_use_is_a_grouped_minimum(tx):
+    p = plan(behaviour.device_change_signals(tx))
+    assert "Window" not in p
+    assert "partial_min" in p
