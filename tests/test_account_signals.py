@@ -192,3 +192,24 @@ def test_risk_changes_match_brute_force(spark, tx, folder):
            for r in risk.risk_changes(dedup, corrected).collect()}
     assert got == want
     assert got, "the corrections feed changes some risk signals"
+
+
+def test_risk_changes_small_case(spark):
+    # made-up ledger versions: t4 loses its high-spend signal, t5 trades its login
+    # signal for a high-spend one, t6 is deleted and t7 only exists afterwards
+    schema = "transaction_id string, account_id string, amount int, login_attempts int"
+
+    def ledger(rows):
+        return spark.createDataFrame(rows, schema).selectExpr(
+            "transaction_id", "account_id", "cast(amount as decimal(18,2)) as amount", "login_attempts",
+            "cast(null as decimal(18,2)) as account_balance",
+            "cast('2023-01-01 00:00:00' as timestamp_ntz) as transaction_ts")
+
+    common = [("t1", "A", 10, 1), ("t2", "A", 10, 1), ("t3", "A", 10, 1),
+              ("b1", "B", 1, 1), ("b2", "B", 1, 1), ("b3", "B", 1, 1)]
+    before = ledger(common + [("t4", "A", 100, 1), ("t5", "B", 5, 5), ("t6", "A", 10, 4)])
+    after = ledger(common + [("t4", "A", 30, 1), ("t5", "B", 20, 1), ("t7", "C", 1, 3)])
+    got = {(r.transaction_id, r.change, r.score_before, r.score_after)
+           for r in risk.risk_changes(before, after).collect()}
+    assert got == {("t4", "lowered", 1, 0), ("t5", "swapped", 1, 1),
+                   ("t6", "deleted", 1, None), ("t7", "added", None, 1)}
