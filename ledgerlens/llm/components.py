@@ -19,8 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     combined before each shuffle; nothing is gathered per group.
     """
     links = pin(links.where("a <> b").select("a", "b").distinct())
-    roots = links.select(F.col("a").alias("item")).union(links.select("b")).distinct()
-    roots = roots.withColumn("root", F.col("item"))
+    roots = links.select(F.col("a").alias("item")).union(links.select("b")).distinct().withColumn("root", F.col("item"))
     turn = 0
     while not links.isEmpty():
         turn += 1
@@ -31,11 +30,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.union(links.select("b", "a"))
         heads = pin(both.groupBy("a").agg(F.min(priority("b")).alias("near"))
                     .select(F.col("a").alias("old"), F.least("near", priority("a"))["item"].alias("new")))
-        roots = pin(roots.join(heads, F.col("root") == F.col("old"), "left")
-                    .select("item", F.coalesce("new", "root").alias("root")))
+        roots = follow(roots, heads)
         links = pin(links.join(heads.toDF("a", "c"), "a").join(heads.toDF("b", "d"), "b").where("c <> d")
                     .select(F.least("c", "d").alias("a"), F.greatest("c", "d").alias("b")).distinct())
-    return roots
+    return pin(roots)
+
+
+def follow(roots: DataFrame, heads: DataFrame) -> DataFrame:
+    """Replace every root that ``heads`` (old, new) has merged into another item."""
+    return (roots.join(heads, F.col("root") == F.col("old"), "left")
+            .select("item", F.coalesce("new", "root").alias("root")))
 
 
 def bucket_components(probes: DataFrame, entries: DataFrame,
@@ -43,17 +47,20 @@ def bucket_components(probes: DataFrame, entries: DataFrame,
     """Components of the links between items that meet in a bucket.
 
     ``probes`` and ``entries`` hold (bucket, item: long). A probe and an entry
-    of one bucket are linked if ``confirm``, which takes and returns pairs
-    (a, b), keeps them. Returns what ``connected_components`` does.
+    of one bucket are linked if ``confirm``, which filters rows by
+    their pair (a, b), keeps them. Returns what ``connected_components`` does.
 
     Comparing everything in a bucket would square the size of a group of near
     copies. So each bucket first compares its probes with one entry, which
     already joins up most of such a group; then only items that are still in
     different groups are compared. That loses no link between groups.
     """
-    heads = pin(entries.groupBy("bucket").agg(F.min("item").alias("first"), F.max("item").alias("last")))
+    heads = entries.groupBy("bucket").agg(F.min("item").alias("first"), F.max("item").alias("last"))
+    if probes is entries:  # a bucket with one item links nothing
+        heads = heads.where("first < last")
+    heads = pin(heads)
     stars = pin(confirm(
-        probes.join(heads, "bucket").where("item <> first")
+        probes.join(broadcast_if_small(heads), "bucket").where("item <> first")
         .select(F.least("item", "first").alias("a"), F.greatest("item", "first").alias("b")).distinct()))
     roots = connected_components(stars)
 
@@ -68,6 +75,7 @@ def bucket_components(probes: DataFrame, entries: DataFrame,
              .agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket"))
     pairs = (left.join(mixed, "bucket").join(right.toDF("bucket", "other", "other_root"), "bucket")
              .where("root <> other_root")
-             .select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b")).distinct())
-    more = pin(confirm(pairs))
-    return roots if more.isEmpty() else connected_components(stars.union(more))
+             .select(F.col("item").alias("a"), F.col("other").alias("b"), "root", "other_root").distinct())
+    merged = connected_components(confirm(pairs).select(F.col("root").alias("a"), F.col("other_root").alias("b")))
+    alone = merged.join(roots, "item", "left_anti")  # linked only now
+    return pin(follow(roots, merged.toDF("old", "new")).union(alone))

@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlens.llm import mixing, nearest, quality, sharding, simhash, token_counts, url_filter
+from ledgerlens.llm import (
+    line_dedup, mixing, nearest, quality, sharding, simhash, subwords, token_counts, url_filter,
+)
 
 # Host, path, action.
 URL_RULES = (
@@ -64,3 +66,14 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.assign_shards(_documents(spark, folder), shards=24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that an earlier one has in much the same words."""
+    return line_dedup.drop_repeated_lines(_documents(spark, folder))
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two different segmentations of every document."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return subwords.sample_segmentations(_documents(spark, folder), file, k=2)
