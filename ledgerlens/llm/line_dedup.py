@@ -22,7 +22,7 @@ MIN_WORDS = 5  # shorter lines are left alone: too many are alike by chance
 SIMILARITY = 0.8
 BITS = 128
 BLOCKS = 8
-COUNTED_AT_ONCE = 1 << 16  # words whose bits are added up at a time
+COUNTED_AT_ONCE = 1 << 14  # words whose bits are added up at a time; their sums fit 16 bits
 
 _MARKS = re.compile(r"[^\w\n]+")
 _DIGITS = re.compile(r"\d")
@@ -34,17 +34,22 @@ def normalised_lines(text: str) -> list[str]:
 
 
 def simhashes(lines: list[list[str]]) -> np.ndarray:
-    """A 128-bit SimHash of each line's words, as rows of 16 bytes."""
+    """A 128-bit SimHash of each line's distinct words, as rows of 16 bytes.
+
+    Were repeats counted, the commonest words of a language would make all long
+    lines look alike.
+    """
+    lines = [list(dict.fromkeys(line)) for line in lines]
     numbers = {word: n for n, word in enumerate(dict.fromkeys(word for line in lines for word in line))}
     digests = b"".join([xxhash.xxh3_128_digest(word.encode(errors="replace")) for word in numbers])
-    signs = np.unpackbits(np.frombuffer(digests, np.uint8).reshape(-1, BITS // 8), axis=1).astype(np.int8) * 2 - 1
+    signs = np.unpackbits(np.frombuffer(digests, np.uint8).reshape(-1, BITS // 8), axis=1).astype(np.int16) * 2 - 1
     words = np.fromiter((numbers[word] for line in lines for word in line), np.int64)
     owner = np.repeat(np.arange(len(lines)), [len(line) for line in lines])
     sums = np.zeros((len(lines), BITS), np.int32)
     for at in range(0, len(words), COUNTED_AT_ONCE):
         whose = owner[at:at + COUNTED_AT_ONCE]
         first = np.flatnonzero(np.diff(whose, prepend=-1))
-        sums[whose[first]] += np.add.reduceat(signs[words[at:at + COUNTED_AT_ONCE]], first, axis=0, dtype=np.int32)
+        sums[whose[first]] += np.add.reduceat(signs[words[at:at + COUNTED_AT_ONCE]], first, axis=0)
     return np.packbits(sums > 0, axis=1)
 
 

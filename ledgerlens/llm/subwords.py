@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, functions as F
 
 SPACE = "▁"  # what the vocabulary writes for a space
-KEPT_STATES = 3_000_000  # lattice nodes that a worker remembers before it starts anew
+KEPT_STATES = 500_000  # lattice nodes that a worker remembers before it starts anew
 END = 0
 SHARED_ENDING = 24  # characters; words with a common ending of up to so many share its states
 
@@ -52,8 +53,8 @@ class Lattice:
         self.starts: dict[str, int] = {}
         self.endings: dict[str, tuple[int, float]] = {}
         self.first = [0, 0]  # a state's first edge; state 0 is the end of a word
-        self.reach: list[float] = []  # state number plus the share of its edges up to this one
-        self.target, self.source, self.token, self.weight = [], [], [], []
+        self.reach = array("d")  # state number plus the share of its edges up to this one
+        self.target, self.source, self.token, self.weight = array("q"), array("q"), array("q"), array("d")
         self.tables = ()
 
     def add(self, word: str) -> int:
