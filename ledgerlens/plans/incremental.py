@@ -1,106 +1,67 @@
 """Incremental batch load of the raw ledger into a stored, deduplicated table.
 
 Each run reads the rows whose ``received_at`` is at or after the high-water
-mark of the last committed run, normalises them and upserts them by
-``transaction_id``. Rows at exactly the mark are read again on the next run;
-the upsert keeps one version per id (the one deduplication would choose), so
-re-reading never loads a row twice and a row landing late at the mark is not
-lost. The mark is appended to a marks table only after the data is written,
-so a run stopped midway is simply redone.
-
-The table is partitioned by a hash bucket of the id, and a run rewrites only
-the buckets its new rows touch (dynamic partition overwrite).
+mark of the last committed run and adds them to the table as they are; reading
+the table keeps one version per transaction id, the one deduplication chooses.
+So rows at exactly the mark, which the next run reads again, are neither lost
+nor counted twice, and a run costs as much as its new rows. Rows and mark are
+committed together; a run stopped midway is simply redone. Once a table has
+many parts, a run merges them.
 """
 
 from __future__ import annotations
 
-import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.quality import deduplicate_transactions
 from ledgerlens.schema import CANONICAL_NAMES
-from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.sources.ledger import normalize_transactions
+from ledgerlens.sources.stored_table import StoredTable
 
-# Hash buckets of the stored table. A run rewrites the buckets its rows
-# touch, so the count trades file size against rewrite volume; size it so a
-# bucket stays within a few hundred megabytes.
-BUCKETS = 64
+# Parts that a table may have before they are merged into one.
+MERGE_AFTER = 16
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("transaction_id"), F.lit(BUCKETS)).cast("int")
-
-
-def _ntz(value) -> F.Column:
+def _ntz(value: datetime) -> F.Column:
     """A zone-less timestamp literal from a naive datetime, independent of
     both the Python process and the session time zone."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:  # the table has not been written yet
-        return False
-
-
-def upsert_transactions(spark: SparkSession, incoming: DataFrame, data_dir: str) -> DataFrame:
-    """Upsert canonical rows into the bucketed table at ``data_dir``.
-
-    Returns the merged rows of the touched ids (materialised). Idempotent:
-    upserting the same rows again leaves the table unchanged.
-    """
-    ensure_checkpoint_dir(spark)
-    incoming = incoming.select(*CANONICAL_NAMES).withColumn("bucket", _bucket())
-    if _exists(spark, data_dir):
-        touched = incoming.select("bucket").distinct()
-        current = spark.read.parquet(data_dir).join(F.broadcast(touched), "bucket", "left_semi")
-        merged_input = current.select(*CANONICAL_NAMES).unionByName(incoming.select(*CANONICAL_NAMES))
-    else:
-        merged_input = incoming.select(*CANONICAL_NAMES)
-    # one shuffle: rows of a bucket meet in one task, are deduplicated there
-    # and written as one file per bucket
-    by_bucket = merged_input.withColumn("bucket", _bucket()).repartition("bucket")
-    merged = deduplicate_transactions(by_bucket, extra_keys=("bucket",)).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(data_dir))
-    return merged
-
-
-def committed_mark(spark: SparkSession, table_dir: str):
+def merge_parts(table: StoredTable, merge, after: int = MERGE_AFTER) -> None:
+    """Replace the table's parts by one, with ``merge`` applied, if there are many."""
+    now = table.latest()
+    if len(now.parts) > after:
+        table.replace(merge(table.read()), **now.facts)
+
+
+def committed_mark(spark: SparkSession, table_dir: str) -> datetime | None:
     """The high-water mark of the last committed run, or None."""
-    marks = f"{table_dir}/_marks"
-    if not _exists(spark, marks):
-        return None
-    return spark.read.parquet(marks).agg(F.max("mark")).first()[0]
+    mark = StoredTable(spark, table_dir).latest().facts.get("mark")
+    return datetime.fromisoformat(mark) if mark else None
 
 
-def run_incremental_load(spark: SparkSession, raw: DataFrame, table_dir: str,
-                         until=None) -> int:
-    """One run: upsert raw rows received at/after the committed mark (and
+def run_incremental_load(spark: SparkSession, raw: DataFrame, table_dir: str, until: datetime | None = None) -> int:
+    """One run: add raw rows received at or after the committed mark (and
     before ``until`` when given). Returns the number of rows read."""
-    mark = committed_mark(spark, table_dir)
-    batch = raw
+    table = StoredTable(spark, table_dir)
+    before, mark = table.latest(), committed_mark(spark, table_dir)
     if mark is not None:
-        batch = batch.where(F.col("received_at") >= _ntz(mark))
+        raw = raw.where(F.col("received_at") >= _ntz(mark))
     if until is not None:
-        batch = batch.where(F.col("received_at") < _ntz(until))
-    ensure_checkpoint_dir(spark)
-    # materialise the run's rows once, so the mark and the upsert see the same rows
-    incoming = normalize_transactions(batch).checkpoint(eager=True)
-    stats = incoming.agg(F.count(F.lit(1)).alias("n"), F.max("received_at").alias("mx")).first()
-    if stats["n"] == 0:
-        return 0
-    upsert_transactions(spark, incoming, f"{table_dir}/data")
-    new_mark = stats["mx"] if mark is None or stats["mx"] > mark else mark
-    spark.createDataFrame([(str(uuid.uuid4()), new_mark)], "run_id string, mark timestamp_ntz") \
-        .write.mode("append").parquet(f"{table_dir}/_marks")
-    return stats["n"]
+        raw = raw.where(F.col("received_at") < _ntz(until))
+    incoming = normalize_transactions(raw).select(*CANONICAL_NAMES)
+    part = table.write_part(incoming)
+    stats = table.read_part(part).agg(F.count(F.lit(1)).alias("rows"), F.max("received_at").alias("last")).first()
+    marks = [x for x in (mark, stats["last"]) if x is not None]
+    table.commit(before, (*before.parts, part), incoming.schema, mark=max(marks).isoformat() if marks else None)
+    merge_parts(table, deduplicate_transactions)
+    return stats["rows"]
 
 
 def read_loaded_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/data").select(*CANONICAL_NAMES)
+    """The loaded ledger, one row per transaction id."""
+    return deduplicate_transactions(StoredTable(spark, table_dir).read()).select(*CANONICAL_NAMES)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import (
-    accounts, approximate, behaviour, corrections, exploration, learning, patterns, quality, risk,
+    accounts, approximate, behaviour, corrections, engagement, exploration, learning, patterns, quality, risk,
     segmentation,
 )
 from ledgerlens.plans import incremental
@@ -25,12 +25,14 @@ from ledgerlens.sources import landing
 from ledgerlens.sources.ledger import (
     load_transactions as _load, read_corrections, read_landing_lines, read_raw_transactions,
 )
-from ledgerlens.sources.sinks import replace_table_safely, store_table
+from ledgerlens.sources.sinks import store_table
+from ledgerlens.sources.stored_table import StoredTable
 from ledgerlens.streaming import ledger_stream
 
 LEDGER = "bank_transactions.parquet"
 LANDING = "landing_lines.parquet"
 CORRECTIONS = "txn_corrections.parquet"
+REGISTER = "accounts.parquet"
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,49 +104,34 @@ def apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the corrections feed into the deduplicated ledger and store the
     corrected ledger; rerunning with the same feed gives the same table."""
     merged = corrections.apply_corrections(_dedup(spark, folder), _corrections(spark, folder))
-    return replace_table_safely(merged, table_path(spark, "corrected_transactions", folder))
+    return StoredTable(spark, table_path(spark, "corrected_transactions", folder)).replace(merged)
 
 
-def incremental_transaction_load(spark: SparkSession, folder: str, runs: int = 4) -> DataFrame:
-    """Load the ledger into a stored table in runs by arrival time.
-
-    The first ``runs - 1`` runs stop at evenly spaced arrival times (as if
-    run while the ledger was still landing); the last run takes everything
-    left. Calling the job again resumes from the committed mark.
-    """
-    raw = _raw(spark, folder)
+def incremental_transaction_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load what has landed since the last run into a stored table."""
     table_dir = table_path(spark, "incremental_transactions", folder)
-    bounds = raw.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
-    if bounds["lo"] is not None and runs > 1:
-        step = (bounds["hi"] - bounds["lo"]) / runs
-        for i in range(1, runs):
-            incremental.run_incremental_load(spark, raw, table_dir, until=bounds["lo"] + step * i)
-    incremental.run_incremental_load(spark, raw, table_dir)
+    incremental.run_incremental_load(spark, _raw(spark, folder), table_dir)
     return incremental.read_loaded_table(spark, table_dir)
 
 
-def _stream_dir(spark: SparkSession, folder: str) -> str:
-    return table_path(spark, "ledger_stream", folder)
-
-
 def stream_transactions_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw ledger into the stored deduplicated table."""
-    d = _stream_dir(spark, folder)
+    d = table_path(spark, "ledger_stream", folder)
     ledger_stream.run_ledger_stream(spark, folder, d, file_glob=LEDGER)
     return ledger_stream.streamed_table(spark, d)
 
 
 def live_account_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Running account totals and tiers kept by the ledger stream."""
-    d = _stream_dir(spark, folder)
-    ledger_stream.run_ledger_stream(spark, folder, d, file_glob=LEDGER)
+    """Running account totals and tiers, kept from the ledger stream."""
+    d = table_path(spark, "live_account_totals", folder)
+    ledger_stream.stream_account_totals(spark, folder, d, file_glob=LEDGER)
     return ledger_stream.live_account_segments(spark, d)
 
 
 def streaming_daily_channel_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """Running daily per-channel volumes kept by the ledger stream."""
-    d = _stream_dir(spark, folder)
-    ledger_stream.run_ledger_stream(spark, folder, d, file_glob=LEDGER)
+    """Running daily per-channel volumes, kept from the ledger stream."""
+    d = table_path(spark, "live_daily_volume", folder)
+    ledger_stream.stream_daily_volume(spark, folder, d, file_glob=LEDGER)
     return ledger_stream.daily_channel_volume(spark, d)
 
 
@@ -363,6 +350,20 @@ def spend_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return learning.monthly_volume_forecast(_tx(spark, folder))
 
+def account_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.account_retention(_tx(spark, folder))
+
+def engagement_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.engagement_candidates(_tx(spark, folder))
+
+def monthly_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.monthly_change_drivers(_tx(spark, folder))
+
+def risk_rate_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.risk_rate_by_tier(_tx(spark, folder))
+
+def annual_spend_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.annual_spend_tiers(_tx(spark, folder), spark.read.parquet(f"{folder}/{REGISTER}"))
 
 
 # ---- publishing ----------------------------------------------------------
@@ -377,21 +378,23 @@ PUBLISHED_REPORTS = [
 ]
 
 
+def published_report(spark: SparkSession, name: str) -> StoredTable:
+    """The stored table of a published report, by the report's name."""
+    return StoredTable(spark, table_path(spark, f"reports/{name}"))
+
+
 def publish_reports(spark: SparkSession, folder: str, parallel: int = 4) -> DataFrame:
     """Run the standard reports and store each as a table named after it.
 
-    Each report is materialised before its table is replaced, so a report
-    that fails leaves the tables already published (and its own earlier
-    version) intact. Reports are independent Spark jobs and are submitted
+    A report's new table takes the place of the old one only once it is
+    written, so a report that fails leaves every table as it was. Reports are independent Spark jobs and are submitted
     from ``parallel`` threads so that small reports share the cluster.
     Returns a manifest of report names and row counts.
     """
     registry = globals()
 
     def publish(name: str) -> tuple[str, int]:
-        stored = replace_table_safely(registry[name](spark, folder),
-                                      table_path(spark, f"reports/{name}", folder))
-        return name, stored.count()
+        return name, published_report(spark, name).replace(registry[name](spark, folder)).count()
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         manifest = list(pool.map(publish, PUBLISHED_REPORTS))

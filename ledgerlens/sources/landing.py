@@ -19,11 +19,12 @@ from ledgerlens.schema import EXPORT_HEADER
 
 # One field: plain characters, quoted runs ("..." with "" inside counting as
 # two runs), or a quote left open to the end of the line. A field starts at
-# the line start or right after a separating comma.
-FIELD_PATTERN = r'(?:^|,)((?:[^,"]|"[^"]*"|"[^"]*$)*)'
+# a comma; the line gets one in front, so that an empty first field counts too.
+# Possessive runs (++) keep the matcher from recursing once per character.
+FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+"|"[^"]*+\z)*+)'
 
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
-PLAIN_DIGITS = r"^[0-9]+$"
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+PLAIN_DIGITS = r"^[0-9]+\z"
 
 SKIPPED, ACCEPTED, REJECTED = "skipped", "accepted", "rejected"
 
@@ -37,7 +38,7 @@ def _clean_field(raw: Column) -> Column:
     quoted = raw.startswith('"')
     closed = quoted & (F.length(raw) >= 2) & raw.endswith('"')
     body = F.when(quoted, F.substring(raw, 2, 2 ** 31 - 1)).otherwise(raw)
-    stripped = F.when(closed, F.regexp_replace(body, '"$', "")).otherwise(body)
+    stripped = F.when(closed, F.regexp_replace(body, r'"\z', "")).otherwise(body)
     value = F.when(quoted, F.regexp_replace(stripped, '""', '"')).otherwise(raw)
     return F.when(value != F.lit(""), value)
 
@@ -45,9 +46,9 @@ def _clean_field(raw: Column) -> Column:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every landed line with its cleaned text, fields, status and reason."""
     c = F.col
-    text = F.regexp_replace(c("line"), "\r$", "")
+    text = F.regexp_replace(c("line"), r"\r\z", "")
     text = F.when(c("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
-    fields = F.transform(F.regexp_extract_all(c("clean"), F.lit(FIELD_PATTERN), 1), _clean_field)
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), c("clean")), F.lit(FIELD_PATTERN), 1), _clean_field)
     # The split is produced by a generator (one output row per line): filters
     # on the status below cannot be pushed beneath it, so the quote-aware
     # split runs once per line instead of once per use.

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.session import ensure_checkpoint_dir
-
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: list[str] | None = None) -> None:
@@ -26,18 +24,6 @@ def store_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return read_table(df.sparkSession, path, fmt)
 
 
-def replace_table_safely(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Replace the table at ``path`` only once ``df`` has been fully computed.
-
-    The result is first materialised with a reliable checkpoint (in the
-    session's shared checkpoint folder); a failure while computing it leaves
-    the earlier table untouched. Only then is the stored table overwritten.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    staged = df.checkpoint(eager=True)
-    return store_table(staged, path, fmt)
-
-
 def write_reports(results: dict[str, DataFrame], path: str, fmt: str = "parquet") -> dict[str, str]:
     """Store each named result as a table ``<path>/<name>``; returns the
     locations. CSV output gets a header line."""

@@ -1,0 +1,91 @@
+"""Stored tables that change in one step.
+
+A table is a folder with data parts, each written once, and small numbered
+commit files. A commit lists the parts that make up the table, along with facts
+such as how far a load has come. Readers follow the newest commit, so a write
+that stops at any point leaves the table as it was, and data and facts always
+change together. One writer at a time; a second one fails on its commit.
+
+Parts that no commit lists any more stay in place for readers still using them.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+@dataclass(frozen=True)
+class Commit:
+    number: int = 0
+    parts: tuple[str, ...] = ()
+    schema: StructType | None = None
+    facts: dict = field(default_factory=dict)
+
+
+class StoredTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def latest(self) -> Commit:
+        """The newest commit; number 0 if the table was never written."""
+        folder = self._path(f"{self.path}/commits")
+        if not self._files.exists(folder):  # raises if storage can't tell
+            return Commit()
+        names = [status.getPath().getName() for status in self._files.listStatus(folder)]
+        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json") and name[0] != "."]
+        if not numbers:
+            return Commit()
+        stream = self._files.open(self._path(f"{self.path}/commits/{max(numbers)}.json"))
+        try:
+            stated = json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        return Commit(max(numbers), tuple(stated["parts"]), StructType.fromJson(stated["schema"]), stated["facts"])
+
+    def read(self) -> DataFrame:
+        """All rows of the newest commit."""
+        now = self.latest()
+        if now.schema is None:
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        if not now.parts:
+            return self.spark.createDataFrame([], now.schema)
+        return self.spark.read.schema(now.schema).parquet(*[f"{self.path}/{part}" for part in now.parts])
+
+    def write_part(self, rows: DataFrame) -> str:
+        """Write rows that belong to the table only once a commit lists them."""
+        part = f"parts/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{part}")
+        return part
+
+    def read_part(self, part: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/{part}")
+
+    def commit(self, after: Commit, parts: tuple[str, ...], schema: StructType, **facts) -> None:
+        """Make ``parts`` the table, if ``after`` is still its newest commit."""
+        body = json.dumps({"parts": list(parts), "schema": schema.jsonValue(), "facts": facts})
+        draft = self._path(f"{self.path}/commits/.{uuid.uuid4().hex}.draft")
+        target = self._path(f"{self.path}/commits/{after.number + 1}.json")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(bytearray(body.encode()))
+        finally:
+            stream.close()
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise RuntimeError(f"another writer has changed {self.path}; run again")
+
+    def replace(self, rows: DataFrame, **facts) -> DataFrame:
+        """Put ``rows`` in place of the table; an error leaves it unchanged."""
+        before = self.latest()
+        self.commit(before, (self.write_part(rows),), rows.schema, **facts)
+        return self.read()
+
+    def append(self, rows: DataFrame, **facts) -> None:
+        before = self.latest()
+        self.commit(before, (*before.parts, self.write_part(rows)), rows.schema, **{**before.facts, **facts})

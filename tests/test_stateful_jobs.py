@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import shutil
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +14,7 @@ from ledgerlens.operators import corrections, quality, risk, segmentation
 from ledgerlens.plans import incremental, jobs
 from ledgerlens.schema import CANONICAL_NAMES
 from ledgerlens.sources.ledger import load_transactions, read_corrections, read_raw_transactions
+from ledgerlens.sources.stored_table import StoredTable
 from ledgerlens.streaming import ledger_stream
 from tests.conftest import data_root, rows_of
 
@@ -56,11 +57,12 @@ def test_incremental_runs_and_restart(spark, expected_dedup):
     step = (bounds[1] - bounds[0]) / 3
     incremental.run_incremental_load(spark, raw, table_dir, until=bounds[0] + step)
     first_mark = incremental.committed_mark(spark, table_dir)
-    # a run stopped before committing its mark: the data may be written but
-    # the mark is not, so the next run repeats it
-    incremental.upsert_transactions(
-        spark, load_transactions(spark, _ledger(spark)).where(F.col("received_at") < bounds[0] + 2 * step),
-        f"{table_dir}/data")
+    # a run stopped before its commit: the data may be written, but no commit
+    # lists it, so the next run repeats it
+    before = StoredTable(spark, table_dir).read().count()
+    StoredTable(spark, table_dir).write_part(
+        load_transactions(spark, _ledger(spark)).where(F.col("received_at") < bounds[0] + 2 * step))
+    assert StoredTable(spark, table_dir).read().count() == before
     assert incremental.committed_mark(spark, table_dir) == first_mark
     incremental.run_incremental_load(spark, raw, table_dir, until=bounds[0] + 2 * step)
     incremental.run_incremental_load(spark, raw, table_dir)
@@ -68,27 +70,29 @@ def test_incremental_runs_and_restart(spark, expected_dedup):
     _same(incremental.read_loaded_table(spark, table_dir), expected_dedup)
 
 
-def test_stream_restart_and_replay(spark, split_ledger, expected_dedup):
-    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    table_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/s"
-    for p in split_ledger[:2]:
-        shutil.copy(p, src)
-    ledger_stream.run_ledger_stream(spark, src, table_dir, max_files_per_trigger=1)
-    # replay the last batch, as foreachBatch may after a failure
-    batches = sorted(os.listdir(f"{table_dir}/changes"))
-    last = int(batches[-1].split("=")[1])
-    writer = ledger_stream.ledger_batch_writer(table_dir)
-    writer(read_raw_transactions(spark, split_ledger[1]), last)
-    for p in split_ledger[2:]:
-        shutil.copy(p, src)
-    ledger_stream.run_ledger_stream(spark, src, table_dir, max_files_per_trigger=2)
-    _same(ledger_stream.streamed_table(spark, table_dir), expected_dedup)
-    # live account totals equal totals over the deduplicated ledger
+def test_streams_restart_and_replay(spark, split_ledger, expected_dedup, monkeypatch):
+    monkeypatch.setattr(incremental.merge_parts, "__defaults__", (2,))
+    src, base = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    jobs_of = {"table": ledger_stream.run_ledger_stream, "accounts": ledger_stream.stream_account_totals,
+               "days": ledger_stream.stream_daily_volume}
+    for path in split_ledger[:2]:
+        shutil.copy(path, src)
+    with ThreadPoolExecutor(3) as pool:  # side by side, each with its own state
+        list(pool.map(lambda name: jobs_of[name](spark, src, f"{base}/{name}", max_files_per_trigger=1), jobs_of))
+    # the last batch delivered once more, as may happen after a failure
+    again = read_raw_transactions(spark, split_ledger[1])
+    ledger_stream.ledger_batch_writer(f"{base}/table")(again, 1)
+    ledger_stream.totals_batch_writer(f"{base}/days", {"day": F.to_date("transaction_ts"), "channel": F.col("channel")})(again, 1)
+    for path in split_ledger[2:]:
+        shutil.copy(path, src)
+    for name, run in jobs_of.items():
+        run(spark, src, f"{base}/{name}", max_files_per_trigger=2)
+    _same(ledger_stream.streamed_table(spark, f"{base}/table"), expected_dedup)
     want = (expected_dedup.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("amount").cast("decimal(28,2)").alias("total_spend"),
         F.max("transaction_ts").alias("last_transaction")))
-    got = ledger_stream.live_account_segments(spark, table_dir)
+    got = ledger_stream.live_account_segments(spark, f"{base}/accounts")
     _same(got.select("account_id", "transactions", "total_spend", "last_transaction"), want)
     tiers = segmentation.account_segments(expected_dedup).where(F.col("account_id").isNotNull())
     _same(got.select("account_id", "customer_segment"), tiers.select("account_id", "customer_segment"))
@@ -96,7 +100,7 @@ def test_stream_restart_and_replay(spark, split_ledger, expected_dedup):
                   .groupBy(F.to_date("transaction_ts").alias("day"), "channel")
                   .agg(F.count(F.lit(1)).alias("transactions"),
                        F.round(F.sum("amount"), 2).cast("double").alias("total_volume")))
-    _same(ledger_stream.daily_channel_volume(spark, table_dir), daily_want)
+    _same(ledger_stream.daily_channel_volume(spark, f"{base}/days"), daily_want)
 
 
 def test_risk_alerts_equal_flagged_scored_rows(spark):
@@ -157,9 +161,7 @@ def test_incremental_load_ignores_session_time_zone(spark, expected_dedup):
 def test_failed_report_leaves_published_tables(spark, monkeypatch):
     folder = f"{data_root()}/sf0.001"
     jobs.publish_reports(spark, folder)
-    from ledgerlens.session import table_path
-    path = table_path(spark, "reports/top_accounts", folder)
-    before = rows_of([tuple(r) for r in spark.read.parquet(path).collect()])
+    before = rows_of([tuple(r) for r in jobs.published_report(spark, "top_accounts").read().collect()])
 
     def broken(spark_, folder_):
         return jobs.top_accounts(spark_, folder_).withColumn(
@@ -168,5 +170,5 @@ def test_failed_report_leaves_published_tables(spark, monkeypatch):
     monkeypatch.setattr(jobs, "top_accounts", broken)
     with pytest.raises(Exception):
         jobs.publish_reports(spark, folder)
-    after = rows_of([tuple(r) for r in spark.read.parquet(path).collect()])
+    after = rows_of([tuple(r) for r in jobs.published_report(spark, "top_accounts").read().collect()])
     assert after == before
