@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,10 +31,17 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str],
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """Attach to every row the one row that an aggregate has for its key.
+
+    An aggregate by ``key`` already lies where a join on ``key`` needs it, and
+    then Spark can't split the rows of a very busy key. Joining on a struct of
+    the key shuffles the small aggregate once more, and lets it.
+    """
+    matched = per_key.withColumn("__match", F.struct(key)).drop(key)
+    return rows.withColumn("__match", F.struct(key)).join(matched, "__match").drop("__match")
+
+
 def literal_rows(spark, rows: list[tuple], schema: str) -> DataFrame:
     """A tiny fixed DataFrame, e.g. the list of categories a report must show."""
     return spark.createDataFrame(rows, schema)
-
-
-def first_non_null(*cols: Column) -> Column:
-    return F.coalesce(*cols)

@@ -21,7 +21,7 @@ from ledgerlens.functions.rounding import (
 )
 from ledgerlens.functions.rules import DEFAULT_RULES, DEFAULT_TIERS, RiskRules, ValueTiers
 from ledgerlens.operators.accounts import account_groups, with_account_measures
-from ledgerlens.operators.common import literal_rows, null_safe_join
+from ledgerlens.operators.common import join_per_key, literal_rows, null_safe_join
 
 SCORED_COLUMNS = [
     "transaction_id", "account_id", "amount", "avg_spend", "threshold", "deviation",
@@ -43,7 +43,7 @@ def scored_rows(tx: DataFrame, rules: RiskRules = DEFAULT_RULES,
     rows = tx.where(F.col("account_id").isNotNull())
     stats = with_account_measures(account_groups(rows), tiers, rules.spend_multiple).select(
         "account_id", "avg_spend_dec", "threshold_dec", "customer_segment")
-    j = rows.join(stats, "account_id", "inner")
+    j = join_per_key(rows, stats, "account_id")
     flag_login = rules.login_flag(F.col("login_attempts"))
     flag_spend = rules.spend_flag(F.col("amount"), F.col("threshold_dec"))
     return j.select(
@@ -285,7 +285,7 @@ def stddev_spend_flags(tx: DataFrame, k: float = 2.0) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"),
         F.stddev_samp(F.col("amount").cast("double")).alias("sd"))
     c = F.col
-    j = rows.join(stats.where((c("n") >= 2) & (c("sd") > 0)), "account_id")
+    j = join_per_key(rows, stats.where((c("n") >= 2) & (c("sd") > 0)), "account_id")
     mean = c("s").cast("double") / c("n")
     flagged = j.where(c("amount").cast("double") > mean + F.lit(float(k)) * c("sd"))
     return flagged.select(

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlens.operators import behaviour, exploration, patterns, quality, risk, segmentation
+from ledgerlens.operators import behaviour, exploration, learning, patterns, quality, risk, segmentation
 from ledgerlens.sources.ledger import load_transactions
 from tests.conftest import data_root
 
@@ -63,3 +64,30 @@ def test_first_use_is_a_grouped_minimum(tx):
     p = plan(behaviour.device_change_signals(tx))
     assert "Window" not in p
     assert "partial_min" in p
+
+
+def test_rows_of_a_busy_account_are_split(spark):
+    """One account with half of all rows is joined by several tasks."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    account = F.when(F.col("id") % 2 == 0, F.lit("A")).otherwise(F.concat(F.lit("B"), F.col("id")))
+    tx = spark.range(0, 60_000, 1, 8).select(
+        F.col("id").cast("string").alias("transaction_id"), account.alias("account_id"),
+        F.col("id").cast("decimal(18,2)").alias("amount"), F.lit("ATM").alias("channel"),
+        F.timestamp_seconds("id").cast("timestamp_ntz").alias("transaction_ts"),
+        F.lit(1).alias("login_attempts"), F.lit(1).cast("decimal(18,2)").alias("account_balance"))
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        for report in (risk.scored_rows, learning.spend_anomaly_model):
+            scored = report(tx)
+            assert len(scored.collect()) == 60_000
+            assert "skew=true" in scored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
