@@ -22,6 +22,7 @@ MIN_WORDS = 5  # shorter lines are left alone: too many are alike by chance
 SIMILARITY = 0.8
 BITS = 128
 BLOCKS = 8
+WORDS_HELD = 200_000  # words kept in memory before their lines are fingerprinted
 COUNTED_AT_ONCE = 1 << 14  # words whose bits are added up at a time; their sums fit 16 bits
 
 _MARKS = re.compile(r"[^\w\n]+")
@@ -71,15 +72,21 @@ def lines_of(text: Column) -> Column:
 
     @F.arrow_udf("array<struct<line int, id long, keys array<long>>>")
     def lines(texts: pa.Array) -> pa.Array:
-        places, ids, words, offsets = [], [], [], [0]
+        places, ids, keys, words, waiting, offsets = [], [], [], [], 0, [0]
         for value in texts:
             for number, line in enumerate(normalised_lines(value.as_py() or "")):
                 if line.count(" ") >= MIN_WORDS - 1:
                     places.append(number)
                     ids.append(xxhash.xxh3_64_intdigest(line.encode(errors="replace")))
                     words.append(line.split(" "))
+                    waiting += len(words[-1])
+                    if waiting >= WORDS_HELD:
+                        keys.append(block_keys(simhashes(words)).ravel())
+                        words, waiting = [], 0
             offsets.append(len(places))
-        keys = block_keys(simhashes(words)).ravel() if words else np.empty(0, np.int64)
+        if words:
+            keys.append(block_keys(simhashes(words)).ravel())
+        keys = np.concatenate(keys) if keys else np.empty(0, np.int64)
         each = pa.StructArray.from_arrays(
             [pa.array(places, pa.int32()), pa.array(np.array(ids, np.uint64).view(np.int64)),
              pa.ListArray.from_arrays(pa.array(np.arange(len(places) + 1) * BLOCKS, pa.int32()), pa.array(keys))],

@@ -22,7 +22,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, functions as F
 
 SPACE = "▁"  # what the vocabulary writes for a space
-KEPT_STATES = 500_000  # lattice nodes that a worker remembers before it starts anew
+KEPT_STATES = 350_000  # lattice nodes that a worker remembers before it starts anew
+DOCUMENTS_HELD = 64  # texts encoded before their rows are handed on
 END = 0
 SHARED_ENDING = 24  # characters; words with a common ending of up to so many share its states
 
@@ -46,7 +47,10 @@ class Lattice:
         self.bytes = {int(model.id_to_piece(n)[1:-1], 16): n for n in numbers if model.is_byte(n)}
         self.unknown, self.rarest = model.unk_id(), float(weights[-1])
         self.ascii = np.array([self.bytes.get(byte, self.unknown) for byte in range(128)])
-        self.longest = max(map(len, self.pieces))
+        # Length of the longest piece that begins with these one or two characters.
+        self.longest: dict[str, int] = {}
+        for piece in self.pieces:
+            self.longest[piece[:2]] = max(self.longest.get(piece[:2], 1), len(piece))
         self.forget()
 
     def forget(self) -> None:
@@ -63,7 +67,7 @@ class Lattice:
         total = [0.0] * (len(text) + 1)  # log of the summed probability of all endings
         state = END
         states = [END] * (len(text) + 1)
-        pieces, exp = self.pieces, math.exp
+        pieces, longest, exp = self.pieces, self.longest, math.exp
         for at in range(len(text) - 1, -1, -1):
             ending = text[at:] if len(text) - at <= SHARED_ENDING else None
             if ending in self.endings:
@@ -71,12 +75,13 @@ class Lattice:
                 states[at] = state
                 continue
             edges = [(piece[0], piece[1] + total[end], states[end])
-                     for end in range(at + 1, min(len(text), at + self.longest) + 1) if (piece := pieces.get(text[at:end]))]
+                     for end in range(at + 1, min(len(text), at + longest.get(text[at:at + 2], 1)) + 1)
+                     if (piece := pieces.get(text[at:end]))]
             if text[at] not in pieces:
                 spelled = len(text[at].encode(errors="replace"))
                 edges.append((-ord(text[at]), self.rarest * spelled + total[at + 1], states[at + 1]))
-            top = max(edge[1] for edge in edges)
-            total[at] = top + math.log(sum([exp(edge[1] - top) for edge in edges]))
+            top = max([edge[1] for edge in edges])
+            total[at] = top if len(edges) == 1 else top + math.log(sum([exp(edge[1] - top) for edge in edges]))
             state = states[at] = len(self.first) - 1
             share = float(state)
             for token, weight, target in edges:
@@ -200,8 +205,8 @@ def sample_segmentations(documents: DataFrame, model_file: str, k: int = 2, seed
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = lattice_of(model_file)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, DOCUMENTS_HELD):
+                part = batch.slice(at, DOCUMENTS_HELD)
                 if len(lattice.first) > KEPT_STATES:
                     lattice.forget()
                 texts = [text or "" for text in part["text"].to_pylist()]
