@@ -9,8 +9,8 @@ from ledgerlens.session import ensure_checkpoint_dir
 # A word is a run of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
-# A table of up to this many narrow rows may be broadcast (some tens of MB).
-BROADCAST_ROWS = 250_000
+# A table of up to this many narrow rows may be broadcast (a few MB).
+BROADCAST_ROWS = 50_000
 
 # Names of helper columns; unlikely in any input, and dropped before a result.
 ROW, PAYLOAD = "__row__", "__payload__"
