@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerlens.llm.common import broadcast_if_small, pin
+from ledgerlens.llm.common import broadcast_if_small, pin, pin_together
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,8 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     star takes one round and a long chain shrinks by a constant factor. Rows are
     combined before each shuffle; nothing is gathered per group.
     """
-    links = pin(links.where("a <> b").select("a", "b").distinct())
-    roots = links.select(F.col("a").alias("item")).union(links.select("b")).distinct().withColumn("root", F.col("item"))
+    links = pin_together(links.where("a <> b").select("a", "b").distinct())
+    roots = links.select(F.explode(F.array("a", "b")).alias("item")).distinct().withColumn("root", F.col("item"))
     turn = 0
     while not links.isEmpty():
         turn += 1
@@ -27,11 +27,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         def priority(name: str):
             return F.struct(F.xxhash64(name, F.lit(turn)).alias("p"), F.col(name).alias("item"))
 
-        both = links.union(links.select("b", "a"))
-        heads = pin(both.groupBy("a").agg(F.min(priority("b")).alias("near"))
+        both = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+                            .alias("link")).select("link.*")
+        heads = pin_together(both.groupBy("a").agg(F.min(priority("b")).alias("near"))
                     .select(F.col("a").alias("old"), F.least("near", priority("a"))["item"].alias("new")))
         roots = follow(roots, heads)
-        links = pin(links.join(heads.toDF("a", "c"), "a").join(heads.toDF("b", "d"), "b").where("c <> d")
+        links = pin_together(links.join(heads.toDF("a", "c"), "a").join(heads.toDF("b", "d"), "b").where("c <> d")
                     .select(F.least("c", "d").alias("a"), F.greatest("c", "d").alias("b")).distinct())
     return pin(roots)
 
