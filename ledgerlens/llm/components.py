@@ -60,22 +60,26 @@ def bucket_components(probes: DataFrame, entries: DataFrame,
     if probes is entries:  # a bucket with one item links nothing
         heads = heads.where("first < last")
     heads = pin(heads)
-    stars = pin(confirm(
+    roots = connected_components(confirm(
         probes.join(broadcast_if_small(heads), "bucket").where("item <> first")
         .select(F.least("item", "first").alias("a"), F.greatest("item", "first").alias("b")).distinct()))
-    roots = connected_components(stars)
 
-    shared = broadcast_if_small(pin(heads.where("first < last").select("bucket")))
+    shared = broadcast_if_small(heads.where("first < last").select("bucket"))
 
     def rooted(rows: DataFrame) -> DataFrame:
         return (rows.join(shared, "bucket").join(roots, "item", "left")
                 .select("bucket", "item", F.coalesce("root", "item").alias("root")))
 
-    left, right = pin(rooted(probes)), pin(rooted(entries))
-    mixed = (left.union(right).groupBy("bucket")
+    left = pin(rooted(probes))
+    if probes is entries:  # each pair meets twice, once in either order
+        right, all_rows, unjoined = left, left, "root < other_root"
+    else:
+        right = pin(rooted(entries))
+        all_rows, unjoined = left.union(right), "root <> other_root"
+    mixed = (all_rows.groupBy("bucket")
              .agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket"))
     pairs = (left.join(mixed, "bucket").join(right.toDF("bucket", "other", "other_root"), "bucket")
-             .where("root <> other_root")
+             .where(unjoined)
              .select(F.col("item").alias("a"), F.col("other").alias("b"), "root", "other_root").distinct())
     merged = connected_components(confirm(pairs).select(F.col("root").alias("a"), F.col("other_root").alias("b")))
     alone = merged.join(roots, "item", "left_anti")  # linked only now
