@@ -31,7 +31,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str],
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Attach to every row the one row that an aggregate has for its key.
 
     An aggregate by ``key`` already lies where a join on ``key`` needs it, and
@@ -39,7 +39,7 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
     the key shuffles the small aggregate once more, and lets it.
     """
     matched = per_key.withColumn("__match", F.struct(key)).drop(key)
-    return rows.withColumn("__match", F.struct(key)).join(matched, "__match").drop("__match")
+    return rows.withColumn("__match", F.struct(key)).join(matched, "__match", how).drop("__match")
 
 
 def literal_rows(spark, rows: list[tuple], schema: str) -> DataFrame:

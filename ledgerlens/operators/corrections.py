@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.labels import (
@@ -30,34 +30,42 @@ def normalize_corrections(raw: DataFrame) -> DataFrame:
     )
 
 
-def apply_corrections(base: DataFrame, corrections_raw: DataFrame) -> DataFrame:
-    """Merge corrections into ``base`` (one row per transaction id).
+def apply_corrections(base: DataFrame, corrections_raw: DataFrame, keys: tuple[str, ...] = (),
+                      before: Column | None = None) -> DataFrame:
+    """Merge corrections into ``base`` (one row per transaction id and ``keys``).
 
     A transaction with any applicable delete is removed. Otherwise each
     corrected field takes the value of the latest update that sets it
     (ordered by changed_at, then correction_id) and keeps its base value when
     none does. All corrections of a transaction are folded in one aggregate;
     applying the same feed twice gives the same rows.
+
+    ``keys`` are further columns of ``base``, never NULL, to tell several rows of
+    an id apart and to keep in the result. ``before``, a time that may depend on
+    them, leaves out corrections made at that time or later.
     """
+    same = ["transaction_id", *keys]
     c = F.col
     corr = normalize_corrections(corrections_raw).where(c("op_kind") != "other")
-    corr = corr.join(base.select("transaction_id"), "transaction_id", "left_semi")
+    corr = corr.join(base.select(*same), "transaction_id")
+    if before is not None:
+        corr = corr.where(c("changed_at") < before)
     is_update = c("op_kind") == "update"
     order = F.struct(c("changed_at"), c("correction_id"))
-    folded = corr.groupBy("transaction_id").agg(
+    folded = corr.groupBy(*same).agg(
         F.max((c("op_kind") == "delete").cast("int")).alias("deleted"),
         F.count_if(is_update).alias("corrections_applied"),
         F.max(F.when(is_update, c("changed_at"))).alias("last_changed_at"),
         *[F.max_by(c(f), F.when(is_update & c(f).isNotNull(), order)).alias(f"new_{f}")
           for f in CORRECTED_FIELDS],
     )
-    j = base.join(folded, "transaction_id", "left").where(
+    j = base.join(folded, same, "left").where(
         c("deleted").isNull() | (c("deleted") == 0))
     out = []
     for name in CANONICAL_NAMES:
         out.append(F.coalesce(c(f"new_{name}"), c(name)).alias(name)
                    if name in CORRECTED_FIELDS else c(name))
-    return j.select(*out,
+    return j.select(*out, *keys,
                     F.coalesce(c("corrections_applied"), F.lit(0)).cast("long").alias("corrections_applied"),
                     "last_changed_at")
 

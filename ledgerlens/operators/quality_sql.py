@@ -7,13 +7,15 @@ COLUMNS = ("transaction_id, account_id, amount, transaction_ts, transaction_type
            "login_attempts, account_balance, occupation, merchant_id, device_id, ip_address, received_at")
 
 # Latest delivery first, then the greatest content, NULL lowest.
-DEDUP = f"""
-ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY
+NEWEST_FIRST = """
         received_at DESC NULLS LAST, account_id DESC NULLS LAST, amount DESC NULLS LAST,
         transaction_ts DESC NULLS LAST, transaction_type DESC NULLS LAST, channel DESC NULLS LAST,
         login_attempts DESC NULLS LAST, account_balance DESC NULLS LAST, occupation DESC NULLS LAST,
-        merchant_id DESC NULLS LAST, device_id DESC NULLS LAST, ip_address DESC NULLS LAST) AS rn
+        merchant_id DESC NULLS LAST, device_id DESC NULLS LAST, ip_address DESC NULLS LAST"""
+
+DEDUP = f"""
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {NEWEST_FIRST}) AS rn
     FROM canonical),
 dedup AS (SELECT {COLUMNS} FROM ranked WHERE rn = 1)
 """

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import (
-    accounts, approximate, behaviour, corrections, engagement, exploration, learning, patterns, quality, risk,
-    segmentation,
+    accounts, approximate, balances, behaviour, corrections, engagement, exploration, exposure, learning, patterns,
+    quality, restatements, risk, segmentation,
 )
 from ledgerlens.plans import incremental
 from ledgerlens.session import ensure_checkpoint_dir, table_path
@@ -107,6 +107,25 @@ def apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return StoredTable(spark, table_path(spark, "corrected_transactions", folder)).replace(merged)
 
 
+def consolidated_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one current ledger from delivered records, landed exports and
+    corrections, and the landed lines that could not be read."""
+    ensure_checkpoint_dir(spark)
+    classified = landing.classify_lines(_lines(spark, folder)).checkpoint(eager=True)
+    store_table(landing.landing_quarantine(classified), table_path(spark, "consolidation_quarantine", folder))
+    merged = restatements.consolidated_ledger(
+        _dedup(spark, folder), landing.ingest_landing_lines(classified), _corrections(spark, folder))
+    return StoredTable(spark, table_path(spark, "consolidated_transactions", folder)).replace(merged)
+
+
+def balance_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the pairs of transactions whose balances contradict them; count them per account."""
+    ensure_checkpoint_dir(spark)
+    pairs = balances.balance_pairs(_dedup(spark, folder)).checkpoint(eager=True)
+    store_table(balances.conflicting_pairs(pairs), table_path(spark, "balance_conflicts", folder))
+    return balances.balance_consistency(pairs)
+
+
 def incremental_transaction_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load what has landed since the last run into a stored table."""
     table_dir = table_path(spark, "incremental_transactions", folder)
@@ -366,6 +385,16 @@ def annual_spend_tiers(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.annual_spend_tiers(_tx(spark, folder), spark.read.parquet(f"{folder}/{REGISTER}"))
 
 
+def common_purchase_points(spark: SparkSession, folder: str) -> DataFrame:
+    return exposure.common_purchase_points(_tx(spark, folder))
+
+def customer_portfolios(spark: SparkSession, folder: str) -> DataFrame:
+    return exposure.customer_portfolios(_tx(spark, folder), spark.read.parquet(f"{folder}/{REGISTER}"))
+
+def month_close_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return restatements.month_close_restatements(_tx(spark, folder), _corrections(spark, folder))
+
+
 # ---- publishing ----------------------------------------------------------
 
 PUBLISHED_REPORTS = [

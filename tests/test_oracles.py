@@ -7,11 +7,20 @@ import os
 import duckdb
 import pytest
 
+from ledgerlens.operators import (
+    balances_sql, behaviour_sql, corrections_sql, exploration_sql, exposure_sql, patterns_sql, quality_sql,
+    restatements_sql, risk_sql, segmentation_sql,
+)
 from ledgerlens.plans import jobs
-from ledgerlens.sql_oracles import ORACLE_SQL
 from tests.conftest import data_root, rows_of
 
-TABLES = ["bank_transactions", "landing_lines", "txn_corrections"]
+TABLES = ["bank_transactions", "landing_lines", "txn_corrections", "accounts"]
+STATEMENTS = (balances_sql, behaviour_sql, corrections_sql, exploration_sql, exposure_sql, patterns_sql, quality_sql,
+              restatements_sql, risk_sql, segmentation_sql)
+
+# Each statement is named for the report whose rows it gives.
+ORACLE_SQL = {name.removesuffix("_SQL").lower(): sql for module in STATEMENTS
+              for name, sql in vars(module).items() if name.endswith("_SQL")}
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
