@@ -26,17 +26,6 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def pin_together(rows: DataFrame) -> DataFrame:
-    """Like ``pin``, but a table of at most BROADCAST_ROWS rows comes in one
-    partition, marked for broadcasting.
-
-    Grouping and joining such tables needs no shuffle, so steps that repeat over
-    ever fewer rows don't start hundreds of near-empty tasks each time.
-    """
-    rows = pin(rows)
-    return F.broadcast(rows.coalesce(1)) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a stored table for broadcasting if it has at most BROADCAST_ROWS rows.
 

@@ -2,11 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerlens.llm.common import broadcast_if_small, pin, pin_together
+from ledgerlens.llm.common import BROADCAST_ROWS, broadcast_if_small, pin
+
+
+def small_components(links: DataFrame) -> DataFrame:
+    """Join up links (a, b) that fit one task: every item (``old``) and the smallest of its group (``new``)."""
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict[int, int] = {}
+
+        def top(item: int) -> int:
+            while above.setdefault(item, item) != item:
+                above[item] = above[above[item]]
+                item = above[item]
+            return item
+
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                low, high = sorted((top(a), top(b)))
+                above[high] = low
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(above), pa.int64()), pa.array([top(item) for item in above], pa.int64())], names=["old", "new"])
+
+    return links.coalesce(1).mapInArrow(join_up, "old long, new long")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,25 +39,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     the group's items. Each round merges every item into the neighbour with the
     smallest random priority and keeps only links between merged items, so a
     star takes one round and a long chain shrinks by a constant factor. Rows are
-    combined before each shuffle; nothing is gathered per group.
+    combined before each shuffle; nothing is gathered per group. Once at most
+    BROADCAST_ROWS links are left, one task joins them up.
     """
-    links = pin_together(links.where("a <> b").select("a", "b").distinct())
+    links = pin(links.where("a <> b").select("a", "b").distinct())
     roots = links.select(F.explode(F.array("a", "b")).alias("item")).distinct().withColumn("root", F.col("item"))
     turn = 0
-    while not links.isEmpty():
+    while links.count() > BROADCAST_ROWS:
         turn += 1
 
         def priority(name: str):
             return F.struct(F.xxhash64(name, F.lit(turn)).alias("p"), F.col(name).alias("item"))
 
-        both = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-                            .alias("link")).select("link.*")
-        heads = pin_together(both.groupBy("a").agg(F.min(priority("b")).alias("near"))
+        both = links.union(links.select("b", "a"))
+        heads = pin(both.groupBy("a").agg(F.min(priority("b")).alias("near"))
                     .select(F.col("a").alias("old"), F.least("near", priority("a"))["item"].alias("new")))
         roots = follow(roots, heads)
-        links = pin_together(links.join(heads.toDF("a", "c"), "a").join(heads.toDF("b", "d"), "b").where("c <> d")
+        links = pin(links.join(heads.toDF("a", "c"), "a").join(heads.toDF("b", "d"), "b").where("c <> d")
                     .select(F.least("c", "d").alias("a"), F.greatest("c", "d").alias("b")).distinct())
-    return pin(roots)
+    return pin(follow(roots, F.broadcast(pin(small_components(links)))))
 
 
 def follow(roots: DataFrame, heads: DataFrame) -> DataFrame:
