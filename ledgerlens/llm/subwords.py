@@ -11,9 +11,7 @@ an exact bound.
 from __future__ import annotations
 
 import heapq
-import math
-from array import array
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,18 +20,16 @@ import sentencepiece
 from pyspark.sql import DataFrame, functions as F
 
 SPACE = "▁"  # what the vocabulary writes for a space
-KEPT_STATES = 350_000  # lattice nodes that a worker remembers before it starts anew
-DOCUMENTS_HELD = 64  # texts encoded before their rows are handed on
+DOCUMENTS_HELD = 128  # texts encoded together; words that they share are laid out once
 END = 0
-SHARED_ENDING = 24  # characters; words with a common ending of up to so many share its states
+CODE_BITS = 21  # enough for every code point
 
 
-class Lattice:
-    """Piece lattices of words, as tables of what may follow each place in a word.
+class Vocabulary:
+    """Pieces of a SentencePiece model with their probabilities, as a tree of characters.
 
     The probability of a piece follows Zipf's law over the vocabulary's own
-    order, as the scores of a BPE model are ranks. A character that no piece
-    covers is written as its bytes.
+    order, as the scores of a BPE model are ranks.
     """
 
     def __init__(self, model_file: str):
@@ -43,80 +39,105 @@ class Lattice:
         plain.sort(key=lambda n: (-model.get_score(n), n))
         weights = -np.log(np.arange(len(plain)) + 2.0)
         weights -= np.logaddexp.reduce(weights)
-        self.pieces = {model.id_to_piece(n): (n, float(w)) for n, w in zip(plain, weights)}
         self.bytes = {int(model.id_to_piece(n)[1:-1], 16): n for n in numbers if model.is_byte(n)}
         self.unknown, self.rarest = model.unk_id(), float(weights[-1])
         self.ascii = np.array([self.bytes.get(byte, self.unknown) for byte in range(128)])
-        # Length of the longest piece that begins with these one or two characters.
-        self.longest: dict[str, int] = {}
-        for piece in self.pieces:
-            self.longest[piece[:2]] = max(self.longest.get(piece[:2], 1), len(piece))
-        self.forget()
-
-    def forget(self) -> None:
-        self.starts: dict[str, int] = {}
-        self.endings: dict[str, tuple[int, float]] = {}
-        self.first = [0, 0]  # a state's first edge; state 0 is the end of a word
-        self.reach = array("d")  # state number plus the share of its edges up to this one
-        self.target, self.source, self.token, self.weight = array("q"), array("q"), array("q"), array("d")
-        self.tables = ()
-
-    def add(self, word: str) -> int:
-        """Lay out the lattice of a word with the space before it; return its first state."""
-        text = SPACE + word
-        total = [0.0] * (len(text) + 1)  # log of the summed probability of all endings
-        state = END
-        states = [END] * (len(text) + 1)
-        pieces, longest, exp = self.pieces, self.longest, math.exp
-        for at in range(len(text) - 1, -1, -1):
-            ending = text[at:] if len(text) - at <= SHARED_ENDING else None
-            if ending in self.endings:
-                state, total[at] = self.endings[ending]
-                states[at] = state
-                continue
-            edges = [(piece[0], piece[1] + total[end], states[end])
-                     for end in range(at + 1, min(len(text), at + longest.get(text[at:at + 2], 1)) + 1)
-                     if (piece := pieces.get(text[at:end]))]
-            if text[at] not in pieces:
-                spelled = len(text[at].encode(errors="replace"))
-                edges.append((-ord(text[at]), self.rarest * spelled + total[at + 1], states[at + 1]))
-            top = max([edge[1] for edge in edges])
-            total[at] = top if len(edges) == 1 else top + math.log(sum([exp(edge[1] - top) for edge in edges]))
-            state = states[at] = len(self.first) - 1
-            share = float(state)
-            for token, weight, target in edges:
-                weight = min(weight - total[at], 0.0)
-                share += exp(weight)
-                self.reach.append(share)
-                self.token.append(token)
-                self.weight.append(weight)
-                self.target.append(target)
-                self.source.append(state)
-            self.reach[-1] = state + 1.0
-            self.first.append(len(self.reach))
-            if ending:
-                self.endings[ending] = state, total[at]
-        self.starts[word] = state
-        return state
-
-    def states(self, words: list[str]) -> np.ndarray:
-        """First states of words. Call ``freeze`` before walking from them."""
-        known = self.starts
-        return np.array([known[w] if w in known else self.add(w) for w in words], dtype=np.int64)
-
-    def freeze(self) -> None:
-        if not self.tables or len(self.tables[0]) < len(self.reach):
-            self.tables = tuple(np.array(x) for x in (self.reach, self.target, self.source, self.token, self.weight))
+
+        nodes, branches = {"": 0}, {}
+        pieces = [model.id_to_piece(n) for n in plain]
+        for piece in pieces:
+            for end in range(1, len(piece) + 1):
+                if piece[:end] not in nodes:
+                    branches[nodes[piece[:end - 1]] << CODE_BITS | ord(piece[end - 1])] = nodes[piece[:end]] = len(nodes)
+        self.branches = np.array([*sorted(branches), np.iinfo(np.int64).max])
+        self.children = np.array([branches.get(key, 0) for key in self.branches.tolist()])
+        self.inner = np.zeros(len(nodes), bool)  # whether a longer piece begins like this
+        self.inner[self.branches[:-1] >> CODE_BITS] = True
+        self.token, self.weight = np.full(len(nodes), -1), np.zeros(len(nodes))
+        ends = [nodes[piece] for piece in pieces]
+        self.token[ends], self.weight[ends] = plain, weights
+
+    def matches(self, codes: np.ndarray, left: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
+        """All pieces at all places, by length: places, length, tokens, log-probabilities.
+
+        ``left`` says how many characters a word has from each place on. A
+        character that no piece covers gets its negative code point as token.
+        """
+        places, nodes, length = np.arange(len(codes)), np.zeros(len(codes), np.int64), 0
+        while len(places):
+            keys = nodes << CODE_BITS | codes[places + length]
+            branch = np.searchsorted(self.branches, keys)
+            known = self.branches[branch] == keys
+            length += 1
+            places, nodes = places[known], self.children[branch[known]]
+            whole = self.token[nodes] >= 0
+            yield places[whole], length, self.token[nodes[whole]], self.weight[nodes[whole]]
+            if length == 1:
+                bare = np.ones(len(codes), bool)
+                bare[places[whole]] = False
+                bare = np.flatnonzero(bare)
+                spelled = 1 + sum((codes[bare] >= limit).astype(int) for limit in (0x80, 0x800, 0x10000))
+                yield bare, 1, -codes[bare], self.rarest * spelled
+            longer = self.inner[nodes] & (left[places] > length)
+            places, nodes = places[longer], nodes[longer]
+
+
+class Lattice:
+    """Piece lattices of words, as tables of what may follow each place in a word.
+
+    Each word has a space before it. A state is a place in a word; states are
+    numbered by their distance from the word's end, so that those of all words
+    are worked out together, the last characters first.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, words: Collection[str]):
+        self.vocabulary = vocabulary
+        codes = np.frombuffer("".join([SPACE + word for word in words]).encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        ends = np.cumsum(lengths)
+        left = np.repeat(ends, lengths) - np.arange(len(codes))
+        states = np.empty(len(codes) + 1, np.int64)
+        states[np.argsort(left, kind="stable")] = np.arange(1, len(codes) + 1)
+        self.starts = states[ends - lengths]
+
+        found = [(states[at], np.where(left[at] == length, END, states[at + length]), token, weight)
+                 for at, length, token, weight in vocabulary.matches(codes, left)]
+        counts = np.zeros(len(codes) + 2, np.int64)
+        for state, *_ in found:
+            counts[state + 1] += 1
+        self.first = np.cumsum(counts)  # a state's first edge
+        free, edges = self.first.copy(), self.first[-1]
+        self.source, self.target, self.token = (np.empty(edges, np.int32) for _ in range(3))
+        self.weight = np.empty(edges)
+        for state, target, token, weight in found:
+            at = free[state]
+            free[state] += 1
+            self.source[at], self.target[at], self.token[at], self.weight[at] = state, target, token, weight
+        del found
+
+        total = np.zeros(len(codes) + 1)  # log of the summed probability of all endings
+        begin = 1
+        for size in np.bincount(left)[1:].tolist():
+            firsts = self.first[begin:begin + size + 1]
+            part = slice(firsts[0], firsts[-1])
+            self.weight[part] += total[self.target[part]]
+            top = np.maximum.reduceat(self.weight[part], firsts[:-1] - firsts[0])
+            shares = np.exp(self.weight[part] - np.repeat(top, np.diff(firsts)))
+            total[begin:begin + size] = top + np.log(np.add.reduceat(shares, firsts[:-1] - firsts[0]))
+            begin += size
+        self.weight = np.minimum(self.weight - total[self.source], 0)
+        # State number plus the share of its edges up to this one; all edges of a state add up to 1.
+        self.reach = np.clip(np.cumsum(np.exp(self.weight)) + 1, self.source, self.source + 1.0)
+        self.reach[self.first[2:] - 1] = np.arange(2.0, len(codes) + 2)
 
     def walk(self, states: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """Draw a path from every state to the end of its word: edges, and whose they are."""
-        reach, target = self.tables[:2]
         active, edges, owners = np.arange(len(states)), [], []
         while len(active):
-            edge = np.searchsorted(reach, states + random.random(len(states)), side="right")
+            edge = np.searchsorted(self.reach, states + random.random(len(states)), side="right")
             edges.append(edge)
             owners.append(active)
-            states = target[edge]
+            states = self.target[edge]
             active, states = active[states != END], states[states != END]
         if not edges:
             return np.empty(0, np.int64), np.empty(0, np.int64)
@@ -126,11 +147,11 @@ class Lattice:
 
     def tokens(self, edges: np.ndarray) -> np.ndarray:
         """Token numbers of a path, with characters outside the vocabulary as bytes."""
-        tokens = self.tables[3][edges]
+        tokens = self.token[edges]
         plain = (tokens < 0) & (tokens > -128)  # mostly line breaks
-        tokens[plain] = self.ascii[-tokens[plain]]
+        tokens[plain] = self.vocabulary.ascii[-tokens[plain]]
         if len(tokens) and tokens.min() < 0:
-            spelled = [[t] if t >= 0 else [self.bytes.get(b, self.unknown) for b in chr(-t).encode(errors="replace")]
+            spelled = [[t] if t >= 0 else [self.vocabulary.bytes.get(b, self.vocabulary.unknown) for b in chr(-t).encode(errors="replace")]
                        for t in tokens.tolist()]
             tokens = np.array([t for part in spelled for t in part])
         return tokens.astype(np.int32)
@@ -142,7 +163,7 @@ def sample(lattice: Lattice, states: np.ndarray, k: int, random: np.random.Gener
     The inclusion score is the chance that a path's noisy score exceeds the best
     one left out. Fewer paths come back only if the lattice has no more.
     """
-    _, _, source, _, weight = lattice.tables
+    source, weight = lattice.source, lattice.weight
     waiting: list[tuple] = []  # highest bound first; each stands for all paths that leave another one at a place
 
     found, bound = [], -np.log(random.exponential())
@@ -186,9 +207,9 @@ def sample(lattice: Lattice, states: np.ndarray, k: int, random: np.random.Gener
 
 
 @lru_cache(maxsize=2)
-def lattice_of(model_file: str) -> Lattice:
-    """One lattice per model and Python worker."""
-    return Lattice(model_file)
+def vocabulary_of(model_file: str) -> Vocabulary:
+    """One vocabulary per model and Python worker."""
+    return Vocabulary(model_file)
 
 
 def sample_segmentations(documents: DataFrame, model_file: str, k: int = 2, seed: int = 0) -> DataFrame:
@@ -203,19 +224,18 @@ def sample_segmentations(documents: DataFrame, model_file: str, k: int = 2, seed
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = lattice_of(model_file)
+        vocabulary = vocabulary_of(model_file)
         for batch in batches:
             for at in range(0, batch.num_rows, DOCUMENTS_HELD):
                 part = batch.slice(at, DOCUMENTS_HELD)
-                if len(lattice.first) > KEPT_STATES:
-                    lattice.forget()
-                texts = [text or "" for text in part["text"].to_pylist()]
-                states = [lattice.states(text.split(" ")) if text else None for text in texts]
-                lattice.freeze()
+                numbers: dict[str, int] = {}
+                words = [np.array([numbers.setdefault(word, len(numbers)) for word in text.split(" ")]) if text else None
+                         for text in part["text"].to_pylist()]
+                lattice = Lattice(vocabulary, numbers) if numbers else None
                 rows = []
-                for doc_id, noise, start in zip(part["doc_id"].to_pylist(), part["noise"].to_pylist(), states):
-                    drawn = [(None, 0.0, 0.0)] if start is None else sample(
-                        lattice, start, k, np.random.default_rng(noise & (1 << 64) - 1))
+                for doc_id, noise, own in zip(part["doc_id"].to_pylist(), part["noise"].to_pylist(), words):
+                    drawn = [(None, 0.0, 0.0)] if own is None else sample(
+                        lattice, lattice.starts[own], k, np.random.default_rng(noise & (1 << 64) - 1))
                     rows += [(doc_id, n, np.empty(0, np.int32) if edges is None else lattice.tokens(edges), weight, score)
                              for n, (edges, weight, score) in enumerate(drawn, 1)]
                 kinds = (pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.float64(), pa.float64())

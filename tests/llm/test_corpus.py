@@ -115,10 +115,8 @@ def test_segmentations_differ_and_decode(spark, documents):
 
 
 def test_first_segmentation_follows_its_probability():
-    lattice = subwords.Lattice(PIECES)
-    start = lattice.states(["the"])
-    lattice.freeze()
-    drawn = [subwords.sample(lattice, start, 2, np.random.default_rng(n)) for n in range(4000)]
+    lattice = subwords.Lattice(subwords.Vocabulary(PIECES), ["other", "the"])
+    drawn = [subwords.sample(lattice, lattice.starts[1:], 2, np.random.default_rng(n)) for n in range(4000)]
     counts, chances = Counter(tuple(d[0][0]) for d in drawn), {tuple(e): w for d in drawn for e, w, _ in d}
     for path, count in counts.most_common(3):
         assert abs(count / 4000 - np.exp(chances[path])) < 0.03
