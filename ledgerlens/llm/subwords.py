@@ -20,9 +20,10 @@ import sentencepiece
 from pyspark.sql import DataFrame, functions as F
 
 SPACE = "▁"  # what the vocabulary writes for a space
-DOCUMENTS_HELD = 128  # texts encoded together; words that they share are laid out once
+DOCUMENTS_HELD = 32  # texts encoded together; words that they share are laid out once
 END = 0
 CODE_BITS = 21  # enough for every code point
+NOISE_RANGE = 100.0  # Gumbel noise made from doubles spans less than this (about -4 to 45)
 
 
 class Vocabulary:
@@ -126,6 +127,8 @@ class Lattice:
             total[begin:begin + size] = top + np.log(np.add.reduceat(shares, firsts[:-1] - firsts[0]))
             begin += size
         self.weight = np.minimum(self.weight - total[self.source], 0)
+        with np.errstate(divide="ignore"):
+            self.others = np.log(-np.expm1(self.weight))  # log-probability of leaving a state by another edge
         # State number plus the share of its edges up to this one; all edges of a state add up to 1.
         self.reach = np.clip(np.cumsum(np.exp(self.weight)) + 1, self.source, self.source + 1.0)
         self.reach[self.first[2:] - 1] = np.arange(2.0, len(codes) + 2)
@@ -133,17 +136,23 @@ class Lattice:
     def walk(self, states: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """Draw a path from every state to the end of its word: edges, and whose they are."""
         active, edges, owners = np.arange(len(states)), [], []
+        lengths = np.zeros(len(states), np.int64)
         while len(active):
-            edge = np.searchsorted(self.reach, states + random.random(len(states)), side="right")
+            drawn, edge = states + random.random(len(states)), self.first[states]
+            on = np.flatnonzero(self.reach[edge] <= drawn)
+            while len(on):
+                edge[on] += 1
+                on = on[self.reach[edge[on]] <= drawn[on]]
             edges.append(edge)
             owners.append(active)
+            lengths[active] += 1
             states = self.target[edge]
             active, states = active[states != END], states[states != END]
-        if not edges:
-            return np.empty(0, np.int64), np.empty(0, np.int64)
-        owner = np.concatenate(owners)
-        order = np.argsort(owner, kind="stable")
-        return np.concatenate(edges)[order], owner[order]
+        begins = np.cumsum(lengths) - lengths
+        path = np.empty(lengths.sum(), np.int64)
+        for step, (edge, owner) in enumerate(zip(edges, owners)):
+            path[begins[owner] + step] = edge
+        return path, np.repeat(np.arange(len(lengths)), lengths)
 
     def tokens(self, edges: np.ndarray) -> np.ndarray:
         """Token numbers of a path, with characters outside the vocabulary as bytes."""
@@ -173,14 +182,17 @@ def sample(lattice: Lattice, states: np.ndarray, k: int, random: np.random.Gener
         steps = weight[edges]
         before = np.cumsum(steps) - steps
         found.append((edges, float(steps.sum())))
-        with np.errstate(divide="ignore"):
-            masses = before[start:] + np.log(-np.expm1(np.minimum(steps[start:], 0)))
-            noisy = -np.logaddexp(-bound, np.log(random.exponential(size=len(masses))) - masses)
+        masses = before[start:] + lattice.others[edges[start:]]
         useful = k + 1 - len(found)
-        for at in np.argpartition(-noisy, useful - 1)[:useful] if len(noisy) > useful else range(len(noisy)):
+        near = np.arange(len(masses))
+        if len(masses) > useful:
+            near = np.flatnonzero(masses > np.partition(masses, -useful)[-useful] - NOISE_RANGE)
+        noisy = -np.logaddexp(-bound, np.log(random.exponential(size=len(near))) - masses[near])
+        for best in np.argsort(-noisy)[:useful]:
+            at = near[best]
             if masses[at] > -np.inf:
                 place = start + int(at)
-                heapq.heappush(waiting, (-noisy[at], len(found), place, (edges, words, float(before[place]), {int(edges[place])})))
+                heapq.heappush(waiting, (-noisy[best], len(found), place, (edges, words, float(before[place]), {int(edges[place])})))
         if len(found) == k or not waiting:
             break
         negative, _, place, (old, owners, mass, taken) = heapq.heappop(waiting)
