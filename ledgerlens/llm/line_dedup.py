@@ -22,7 +22,7 @@ MIN_WORDS = 5  # shorter lines are left alone: too many are alike by chance
 SIMILARITY = 0.8
 BITS = 128
 BLOCKS = 8
-WORDS_HELD = 200_000  # words kept in memory before their lines are fingerprinted
+WORDS_HELD = 10_000  # words whose lines are fingerprinted together; their bits fit a processor's cache
 COUNTED_AT_ONCE = 1 << 14  # words whose bits are added up at a time; their sums fit 16 bits
 
 _MARKS = re.compile(r"[^\w\n]+")
@@ -162,15 +162,23 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     lines = pin(keyed.select(ROW, F.col("doc_id").isNull().alias("unnamed"), F.explode(lines_of(F.col("text"))).alias("x"))
                 .select(ROW, "unnamed", "x.line", "x.id", "x.keys"))
 
+    texts = None
+
     def confirmed(pairs: DataFrame) -> DataFrame:
-        """Compare the texts of both lines, each read from one document that has it."""
+        """Compare the texts of both lines, each read from one document that has it.
+
+        The first pairs hold every line that shares a bucket with another one,
+        so later pairs find their lines' texts among those already read.
+        """
+        nonlocal texts
         pairs = pin(pairs)
-        wanted = broadcast_if_small(pin(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
-        places = pin(lines.join(wanted, "id").groupBy("id").agg(F.min(F.struct(ROW, "line")).alias("at"))
-                     .select("id", f"at.{ROW}", "at.line"))
-        texts = pin(keyed.join(broadcast_if_small(places), ROW)
-                    .select("id", normalised_line(F.get(F.split("text", "\n"), F.col("line"))).alias("words"))
-                    .dropDuplicates(["id"]))
+        if texts is None:
+            wanted = broadcast_if_small(pin(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
+            places = pin(lines.join(wanted, "id").groupBy("id").agg(F.min(F.struct(ROW, "line")).alias("at"))
+                         .select("id", f"at.{ROW}", "at.line"))
+            texts = pin(keyed.join(broadcast_if_small(places), ROW)
+                        .select("id", normalised_line(F.get(F.split("text", "\n"), F.col("line"))).alias("words"))
+                        .dropDuplicates(["id"]))
         return (pairs.join(texts.toDF("a", "left_words"), "a").join(texts.toDF("b", "right_words"), "b")
                 .where(similar(F.col("left_words"), F.col("right_words"))).select(*pairs.columns))
 
