@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerlens.llm.common import BROADCAST_ROWS, broadcast_if_small, pin
 
@@ -67,7 +67,8 @@ def follow(roots: DataFrame, heads: DataFrame) -> DataFrame:
 
 
 def bucket_components(probes: DataFrame, entries: DataFrame,
-                      confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                      confirm: Callable[[DataFrame], DataFrame], outlines: DataFrame | None = None,
+                      possible: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Components of the links between items that meet in a bucket.
 
     ``probes`` and ``entries`` hold (bucket, item: long). A probe and an entry
@@ -78,6 +79,9 @@ def bucket_components(probes: DataFrame, entries: DataFrame,
     copies. So each bucket first compares its probes with one entry, which
     already joins up most of such a group; then only items that are still in
     different groups are compared. That loses no link between groups.
+
+    Where many items of a bucket are not linked, ``outlines`` (item, outline) and
+    ``possible``, a cheap test of two outlines, keep their pairs from becoming rows.
     """
     heads = entries.groupBy("bucket").agg(F.min("item").alias("first"), F.max("item").alias("last"))
     if probes is entries:  # a bucket with one item links nothing
@@ -101,8 +105,13 @@ def bucket_components(probes: DataFrame, entries: DataFrame,
         all_rows, unjoined = left.union(right), "root <> other_root"
     mixed = (all_rows.groupBy("bucket")
              .agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket"))
-    pairs = (left.join(mixed, "bucket").join(right.toDF("bucket", "other", "other_root"), "bucket")
-             .where(unjoined)
+    left, right = left.join(mixed, "bucket"), right.toDF("bucket", "other", "other_root")
+    unjoined = F.expr(unjoined)
+    if outlines is not None:
+        left = left.join(outlines, "item")
+        right = right.join(mixed, "bucket").join(outlines.toDF("other", "other_outline"), "other")
+        unjoined &= possible(F.col("outline"), F.col("other_outline"))
+    pairs = (left.join(right, "bucket").where(unjoined)
              .select(F.col("item").alias("a"), F.col("other").alias("b"), "root", "other_root").distinct())
     merged = connected_components(confirm(pairs).select(F.col("root").alias("a"), F.col("other_root").alias("b")))
     alone = merged.join(roots, "item", "left_anti")  # linked only now

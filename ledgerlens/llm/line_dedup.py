@@ -1,13 +1,16 @@
 """Removing lines that repeat across a corpus, also if a few words differ.
 
 Lines are compared without case, punctuation and the value of digits. Equal ones
-are one line. For the others a SimHash narrows down which could be similar, and
-the edit similarity of their words decides.
+are one line. Others are compared if they share a run of words that similar lines
+cannot fail to share, and the edit similarity of their words decides.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from functools import reduce
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +23,15 @@ from ledgerlens.llm.components import bucket_components
 
 MIN_WORDS = 5  # shorter lines are left alone: too many are alike by chance
 SIMILARITY = 0.8
-BITS = 128
-BLOCKS = 8
-WORDS_HELD = 10_000  # words whose lines are fingerprinted together; their bits fit a processor's cache
-COUNTED_AT_ONCE = 1 << 14  # words whose bits are added up at a time; their sums fit 16 bits
+RUN = 3  # words in a key
+ALL_RUNS_TO = 15  # words up to which a line gives every run as a key
+WORDS_HELD = 200_000  # words whose keys are made together
+SKETCH_LONGS = 4  # a line's sketch has 64 bits in each
+PART_CHARS = 1 << 22  # characters of text whose keys are matched together, on average
 
 _MARKS = re.compile(r"[^\w\n]+")
 _DIGITS = re.compile(r"\d")
+_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
 def normalised_lines(text: str) -> list[str]:
@@ -34,68 +39,141 @@ def normalised_lines(text: str) -> list[str]:
     return [line.strip() for line in _MARKS.sub(" ", _DIGITS.sub("0", text.lower())).split("\n")]
 
 
-def simhashes(lines: list[list[str]]) -> np.ndarray:
-    """A 128-bit SimHash of each line's distinct words, as rows of 16 bytes.
+def line_id(line: str) -> int:
+    return xxhash.xxh3_64_intdigest(line.encode(errors="replace"))
 
-    Were repeats counted, the commonest words of a language would make all long
-    lines look alike.
-    """
-    lines = [list(dict.fromkeys(line)) for line in lines]
-    numbers = {word: n for n, word in enumerate(dict.fromkeys(word for line in lines for word in line))}
-    digests = b"".join([xxhash.xxh3_128_digest(word.encode(errors="replace")) for word in numbers])
-    signs = np.unpackbits(np.frombuffer(digests, np.uint8).reshape(-1, BITS // 8), axis=1).astype(np.int16) * 2 - 1
-    words = np.fromiter((numbers[word] for line in lines for word in line), np.int64)
-    owner = np.repeat(np.arange(len(lines)), [len(line) for line in lines])
-    sums = np.zeros((len(lines), BITS), np.int32)
-    for at in range(0, len(words), COUNTED_AT_ONCE):
-        whose = owner[at:at + COUNTED_AT_ONCE]
-        first = np.flatnonzero(np.diff(whose, prepend=-1))
-        sums[whose[first]] += np.add.reduceat(signs[words[at:at + COUNTED_AT_ONCE]], first, axis=0)
-    return np.packbits(sums > 0, axis=1)
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Spread whole numbers evenly over 64 bits."""
+    values = (values ^ values >> np.uint64(32)) * _FACTORS[3]
+    return values ^ values >> np.uint64(32)
 
 
-def block_keys(prints: np.ndarray) -> np.ndarray:
-    """Eight keys per fingerprint: each 16-bit block with the next one, and its number.
+def run_keys(lines: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of runs of words, and the number of the line each is from; similar lines share a key.
 
-    Fingerprints that differ in at most 3 bits share a key for certain, since it
-    takes 4 to touch every pair of neighbouring blocks.
+    A line of n words, the longer of a similar pair, differs by at most n // 5
+    edits. Cut into one more block than that, it has an untouched block, which
+    the other line has too. Such a block has 4 words or more, but 3 if n is 6, 7,
+    10, 11 or 15. So lines of up to 15 words give all their runs of 3. In longer
+    ones each run of 4 holds two runs of 3, of which the one with more letters
+    (then the smaller hash) is enough: both lines choose the same. Long words are
+    rarer, so fewer lines meet by chance. Lines of 5 words have one more key, for
+    a change of the middle word.
     """
-    blocks = prints.view(">u2").astype(np.int64)
-    return np.arange(BLOCKS) << 32 | blocks << 16 | np.roll(blocks, -1, axis=1)
+    numbers = {word: n for n, word in enumerate(dict.fromkeys(word for line in lines for word in line))}
+    digests = np.fromiter((line_id(word) for word in numbers), np.uint64, len(numbers))
+    letters = np.fromiter(map(len, numbers), np.int64, len(numbers))
+    words = np.fromiter((numbers[word] for line in lines for word in line), np.int64)
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    owner = np.repeat(np.arange(len(lines)), sizes)
+    hashes, letters = digests[words], letters[words]
+    count = len(words) - RUN + 1
+    keys = mixed(sum(hashes[n:n + count] * _FACTORS[n] for n in range(RUN)))
+    rank = np.minimum(sum(letters[n:n + count] for n in range(RUN)), 255).astype(np.uint64) << np.uint64(56) | ~keys >> np.uint64(8)
+    whole = owner[:count] == owner[RUN - 1:]
+    pair = whole[:-1] & whole[1:] & (owner[:count - 1] == owner[1:count])
+    chosen = whole & (sizes[owner[:count]] <= ALL_RUNS_TO)
+    chosen[:-1] |= pair & (rank[:-1] >= rank[1:])
+    chosen[1:] |= pair & (rank[1:] >= rank[:-1])
+    five = np.flatnonzero(sizes == 5)
+    at = (np.cumsum(sizes) - sizes)[five]
+    around = mixed(sum(hashes[at + n] * factor for n, factor in zip((0, 1, 3, 4), _FACTORS)) + np.uint64(1))
+    return np.concatenate((keys[chosen], around)), np.concatenate((owner[:count][chosen], five))
+
+
+class WordBits(dict):
+    """Every word's one bit in a sketch, as a number."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = 1 << line_id(word) % (64 * SKETCH_LONGS)
+        return self[word]
 
 
 def lines_of(text: Column) -> Column:
-    """Array of (line, id, keys) of a text's lines with at least ``MIN_WORDS`` words.
+    """Array of (line, id, words, sketch) of a text's lines with at least ``MIN_WORDS`` words.
 
-    ``id`` is a hash of the normalised line, ``line`` its number from 0.
+    ``id`` is a hash of the normalised line, ``line`` its number from 0, ``words``
+    their count. A bit of ``sketch`` tells whether the words that fall on it are
+    odd in number, so one edit turns at most two bits.
     """
 
-    @F.arrow_udf("array<struct<line int, id long, keys array<long>>>")
+    @F.arrow_udf("array<struct<line int, id long, words int, sketch array<long>>>")
     def lines(texts: pa.Array) -> pa.Array:
-        places, ids, keys, words, waiting, offsets = [], [], [], [], 0, [0]
+        places, ids, counts, sketches, offsets, bits = [], [], [], [], [0], WordBits()
         for value in texts:
             for number, line in enumerate(normalised_lines(value.as_py() or "")):
                 if line.count(" ") >= MIN_WORDS - 1:
+                    words = line.split(" ")
                     places.append(number)
-                    ids.append(xxhash.xxh3_64_intdigest(line.encode(errors="replace")))
-                    words.append(line.split(" "))
-                    waiting += len(words[-1])
-                    if waiting >= WORDS_HELD:
-                        keys.append(block_keys(simhashes(words)).ravel())
-                        words, waiting = [], 0
+                    ids.append(line_id(line))
+                    counts.append(len(words))
+                    sketches.append(reduce(xor, map(bits.__getitem__, words)).to_bytes(8 * SKETCH_LONGS, "little"))
             offsets.append(len(places))
-        if words:
-            keys.append(block_keys(simhashes(words)).ravel())
-        keys = np.concatenate(keys) if keys else np.empty(0, np.int64)
         each = pa.StructArray.from_arrays(
-            [pa.array(places, pa.int32()), pa.array(np.array(ids, np.uint64).view(np.int64)),
-             pa.ListArray.from_arrays(pa.array(np.arange(len(places) + 1) * BLOCKS, pa.int32()), pa.array(keys))],
-            names=["line", "id", "keys"])
+            [pa.array(places, pa.int32()), pa.array(np.array(ids, np.uint64).view(np.int64)), pa.array(counts, pa.int32()),
+             pa.ListArray.from_arrays(pa.array(np.arange(len(places) + 1) * SKETCH_LONGS, pa.int32()),
+                                      pa.array(np.frombuffer(b"".join(sketches), np.int64)))],
+            names=["line", "id", "words", "sketch"])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), each)
 
     return lines(text)
 
 
+def may_be_similar(left: Column, right: Column) -> Column:
+    """False only for lines whose counts of words or sketches (``words``, ``sketch``) rule out similarity."""
+    allowed = F.floor(F.greatest(left["words"], right["words"]) * (1 - SIMILARITY) + 1e-9)
+    turned = sum(F.bit_count(left["sketch"][n].bitwiseXOR(right["sketch"][n])) for n in range(SKETCH_LONGS))
+    return (F.abs(left["words"] - right["words"]) <= allowed) & (turned <= 2 * allowed)
+
+
+def shared_keys(documents: DataFrame) -> DataFrame:
+    """The keys (``bucket``) that different lines share, with the id of each such line (``item``).
+
+    Most keys are of one line only. They travel packed, many to a row, and are
+    sorted out before anything is done per row.
+    """
+    chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = 64 + chars // PART_CHARS
+
+    def packed(lines: dict[int, list[str]]) -> pa.RecordBatch:
+        keys, owner = run_keys(list(lines.values()))
+        items = np.fromiter(lines, np.uint64, len(lines))[owner]
+        part = (keys % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        found, starts = np.unique(part[order], return_index=True)
+        pairs = np.stack((keys[order], items[order]), axis=1)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found), pa.array([each.tobytes() for each in np.split(pairs, starts[1:])], pa.binary())],
+            names=["part", "pairs"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines: dict[int, list[str]] = {}
+        held = 0
+        for batch in batches:
+            for value in batch["text"]:
+                for line in normalised_lines(value.as_py() or ""):
+                    if line.count(" ") >= MIN_WORDS - 1 and (number := line_id(line)) not in lines:
+                        lines[number] = line.split(" ")
+                        held += len(lines[number])
+                        if held >= WORDS_HELD:
+                            yield packed(lines)
+                            lines, held = {}, 0
+        if lines:
+            yield packed(lines)
+
+    def match(table: pa.Table) -> pa.Table:
+        pairs = np.frombuffer(b"".join(table["pairs"].to_pylist()), np.int64).reshape(-1, 2)
+        pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
+        pairs = pairs[np.concatenate(([True], (pairs[1:] != pairs[:-1]).any(axis=1)))]
+        same = np.concatenate(([False], pairs[1:, 0] == pairs[:-1, 0], [False]))
+        pairs = pairs[same[1:] | same[:-1]]
+        return pa.table({"bucket": pairs[:, 0], "item": pairs[:, 1]})
+
+    return (documents.select("text").mapInArrow(pack, "part long, pairs binary")
+            .groupBy("part").applyInArrow(match, "bucket long, item long"))
+
+
 def edit_distance(left: list[str], right: list[str]) -> int:
     """Fewest words to insert, delete or replace; a column of the table is one whole number's bits."""
     start = next((n for n, (a, b) in enumerate(zip(left, right)) if a != b), min(len(left), len(right)))
@@ -160,30 +238,24 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """
     keyed = documents.select(row_key().alias(ROW), "doc_id", "text")
     lines = pin(keyed.select(ROW, F.col("doc_id").isNull().alias("unnamed"), F.explode(lines_of(F.col("text"))).alias("x"))
-                .select(ROW, "unnamed", "x.line", "x.id", "x.keys"))
-
-    texts = None
+                .select(ROW, "unnamed", "x.line", "x.id", F.struct("x.words", "x.sketch").alias("outline")))
+    outlines = pin(lines.select(F.col("id").alias("item"), "outline").dropDuplicates(["item"]))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        """Compare the texts of both lines, each read from one document that has it.
-
-        The first pairs hold every line that shares a bucket with another one,
-        so later pairs find their lines' texts among those already read.
-        """
-        nonlocal texts
-        pairs = pin(pairs)
-        if texts is None:
-            wanted = broadcast_if_small(pin(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
-            places = pin(lines.join(wanted, "id").groupBy("id").agg(F.min(F.struct(ROW, "line")).alias("at"))
-                         .select("id", f"at.{ROW}", "at.line"))
-            texts = pin(keyed.join(broadcast_if_small(places), ROW)
-                        .select("id", normalised_line(F.get(F.split("text", "\n"), F.col("line"))).alias("words"))
-                        .dropDuplicates(["id"]))
+        """Compare the texts of both lines, each read from one document that has it."""
+        pairs = pin(pairs.join(outlines.toDF("a", "left_outline"), "a").join(outlines.toDF("b", "right_outline"), "b")
+                    .where(may_be_similar(F.col("left_outline"), F.col("right_outline"))).select(*pairs.columns))
+        wanted = broadcast_if_small(pin(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
+        places = pin(lines.join(wanted, "id").groupBy("id").agg(F.min(F.struct(ROW, "line")).alias("at"))
+                     .select("id", f"at.{ROW}", "at.line"))
+        texts = pin(keyed.join(broadcast_if_small(places), ROW)
+                    .select("id", normalised_line(F.get(F.split("text", "\n"), F.col("line"))).alias("words"))
+                    .dropDuplicates(["id"]))
         return (pairs.join(texts.toDF("a", "left_words"), "a").join(texts.toDF("b", "right_words"), "b")
                 .where(similar(F.col("left_words"), F.col("right_words"))).select(*pairs.columns))
 
-    keys = lines.select(F.explode("keys").alias("bucket"), F.col("id").alias("item"))
-    roots = bucket_components(keys, keys, confirmed)
+    keys = pin(shared_keys(documents))
+    roots = bucket_components(keys, keys, confirmed, outlines, may_be_similar)
     place = F.struct("unnamed", ROW, "line")
     grouped = lines.join(broadcast_if_small(roots), F.col("id") == F.col("item"), "left").select(
         F.coalesce("root", "id").alias("root"), ROW, "line", place.alias("place"))

@@ -156,6 +156,34 @@ def test_repeated_lines_go(documents):
     assert kept[8].text.count("\n") == 1 and kept[4].text is None and kept[5].text == "" and kept[7].text == "short one"
 
 
+@pytest.mark.parametrize("every", [20, 5])
+def test_lines_with_spread_changes_go(spark, every):
+    """One word in 20, or in 5, is replaced, in lines of many lengths."""
+    rows = []
+    for n in range(5, 125):
+        words = prose(n, 1000 + n).split(" ")
+        changed = [f"new{k}" if k % every == every // 2 else word for k, word in enumerate(words)]
+        rows += [(n, " ".join(words), "en", "", 0, ""), (1000 + n, " ".join(changed), "en", "", 0, "")]
+    kept = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert {r.doc_id for r in kept if r.doc_id < 1000} == set(range(5, 125))
+    similar = {1000 + n for n in range(5, 125) if len(range(every // 2, n, every)) <= n // 5}
+    assert similar.isdisjoint(r.doc_id for r in kept)
+
+
+def test_similar_lines_share_a_key():
+    """Whatever words are replaced, left out or put in, as long as the lines count as similar."""
+    choose = random.Random(4)
+    for n in range(4000):
+        line = prose(choose.randint(5, 60), n).split(" ")
+        other = list(line)
+        for _ in range(len(line) // 5):
+            at = choose.randrange(len(other))
+            other[at:at + choose.randint(0, 1)] = choose.choice([[], ["new"]])
+        if len(other) >= 5 and line_dedup.edit_distance(line, other) <= max(len(line), len(other)) // 5:
+            keys, owner = line_dedup.run_keys([line, other])
+            assert set(keys[owner == 0]) & set(keys[owner == 1]), (line, other)
+
+
 def test_fingerprints_group_like_brute_force(documents):
     found = [r for r in simhash.near_duplicates(documents).collect() if r.doc_id is not None]
     prints = {r.doc_id: int(r.fingerprint, 16) for r in found}
