@@ -2,6 +2,11 @@
 
 Repetitive text compresses far better than prose, random characters hardly at
 all. Short texts compress worse than long ones, so the limits go by length.
+
+The lower limits come from texts labelled as clean: ``fit_floor``
+draws them under the ratios of all those texts. The upper ones are
+wide on purpose: they stop random characters, and menus or text strewn with symbols
+compress better than prose, not worse.
 """
 
 from __future__ import annotations
@@ -21,6 +26,13 @@ RATIO_BANDS = (
     (10_000, 0.15, 0.7),
 )
 CHUNK_BYTES = 4096
+# Smallest ratio of clean text at these lengths, in between by the logarithm of the
+# length. Fitted to 1,628 labelled clean documents in four languages. Shorter texts
+# say too little, and longer whole ones were too few; their chunks are still judged.
+TEXT_LENGTHS = (100, 200, 400, 800, 1600, 3200, 6400, 12_800)
+TEXT_FLOOR = (0.835, 0.588, 0.594, 0.512, 0.462, 0.455, 0.429, 0.418)
+CHUNK_LENGTHS = (100, 200, 400, 800, 1600, 2800, CHUNK_BYTES)
+CHUNK_FLOOR = (0.805, 0.587, 0.591, 0.514, 0.462, 0.458, 0.444)
 ODD_CHUNK_PCT = 25  # a text fails if more of its bytes lie in chunks outside their band
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
@@ -57,9 +69,26 @@ def repeated_words(words: list[bytes]) -> int:
     return int(inside.sum())
 
 
-def in_band(ratio: float, size: int) -> bool:
+def fit_floor(sizes: np.ndarray, ratios: np.ndarray, lengths: tuple[int, ...]) -> tuple[float, ...]:
+    """Smallest ratio at each of the ``lengths``, from sizes and ratios of clean texts.
+
+    A line with a bend at every length is laid through the ratios, and lowered at
+    each as far as the lowest text from half to double that length lies under it.
+    """
+    known = (sizes >= lengths[0]) & (sizes <= lengths[-1])
+    at, bends, ratios = np.log(sizes[known]), np.log(lengths), ratios[known]
+    shares = np.stack([np.interp(at, bends, row) for row in np.eye(len(bends))], axis=1)
+    middle = np.linalg.lstsq(shares, ratios)[0]
+    below = ratios - shares @ middle
+    return tuple(round(float(m + below[np.abs(at - bend) <= np.log(2)].min()), 3)
+                 for m, bend in zip(middle, bends))
+
+
+def in_band(ratio: float, size: int, lengths: tuple[int, ...], floor: tuple[float, ...]) -> bool:
     low, high = next((low, high) for least, low, high in reversed(RATIO_BANDS) if size >= least)
-    return low <= ratio <= high
+    if lengths[0] <= size <= lengths[-1]:
+        low = np.interp(np.log(size), np.log(lengths), floor)
+    return bool(low <= ratio <= high)
 
 
 def measure(data: bytes, compress) -> tuple:
@@ -73,11 +102,11 @@ def measure(data: bytes, compress) -> tuple:
     odd = 0
     for at in range(0, len(data), CHUNK_BYTES):
         chunk = data[at:at + CHUNK_BYTES]
-        odd += 0 if in_band(len(compress(chunk)) / len(chunk), len(chunk)) else len(chunk)
+        odd += 0 if in_band(len(compress(chunk)) / len(chunk), len(chunk), CHUNK_LENGTHS, CHUNK_FLOOR) else len(chunk)
     odd_pct = 100 * odd / max(1, len(data))
     return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
             len(lines) - len(set(lines)), repeats, base_failed, ratio, odd_pct,
-            not base_failed and in_band(ratio, len(data)) and odd_pct <= ODD_CHUNK_PCT)
+            not base_failed and in_band(ratio, len(data), TEXT_LENGTHS, TEXT_FLOOR) and odd_pct <= ODD_CHUNK_PCT)
 
 
 def quality(text: Column) -> Column:

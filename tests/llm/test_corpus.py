@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 import zstandard
@@ -17,6 +18,7 @@ import corpus_pipeline
 from ledgerlens.llm import (
     chat, line_dedup, mixing, nearest, quality, sharding, simhash, subwords, token_counts, url_filter,
 )
+from tests.conftest import data_root
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, size string"
 PIECES = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -94,6 +96,27 @@ def test_random_characters_fail_the_band():
     assert not quality.measure(text.encode(), zstandard.ZstdCompressor().compress)[-1]
 
 
+def test_bands_tell_labelled_junk_from_clean_text():
+    """The floors follow from the clean texts with even numbers, and hold for the texts with odd ones."""
+    folder, compress = f"{data_root()}/sf0.1", zstandard.ZstdCompressor(level=3).compress
+    labels = {r["doc_id"]: r["quality"] for r in pq.read_table(f"{folder}/labels.parquet").to_pylist()}
+    sample, failed = [], {0: [], 1: []}
+    for r in pq.read_table(f"{folder}/documents.parquet", columns=["doc_id", "text"]).to_pylist():
+        if r["text"] and r["doc_id"] in labels:
+            data = r["text"].encode()
+            measures = dict(zip(quality.MEASURES, quality.measure(data, compress)))
+            if not measures["base_failed"] and r["doc_id"] % 2:
+                failed[labels[r["doc_id"]]].append(not measures["kept"])
+            elif not measures["base_failed"] and labels[r["doc_id"]]:
+                sample.append(data)
+    assert np.mean(failed[0]) > 0.7 and np.mean(failed[1]) < 0.002
+    chunks = [data[at:at + quality.CHUNK_BYTES] for data in sample for at in range(0, len(data), quality.CHUNK_BYTES)]
+    for texts, lengths, floor in ((sample, quality.TEXT_LENGTHS, quality.TEXT_FLOOR), (chunks, quality.CHUNK_LENGTHS, quality.CHUNK_FLOOR)):
+        sizes = np.array([len(text) for text in texts])
+        ratios = np.array([len(compress(text)) for text in texts]) / sizes
+        assert quality.fit_floor(sizes, ratios, lengths) == pytest.approx(floor, abs=0.002)
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("a.com", "/x/", "block"), ("w.a.com", "/x/", "allow"), ("b.com", "/e", "block")],
                                   "host string, path string, action string")
