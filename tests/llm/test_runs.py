@@ -45,7 +45,7 @@ def test_runs_match_a_plain_search(spark, monkeypatch, held):
 
 def test_report_on_odd_rows(spark):
     rows = [(1, None, 5), (2, "", 5), (3, " \n\t", 5), (4, "no no\nno no  no no", 5), (4, "no no\nno no  no no", 5), (None, "a b " * 50_000, 5),
-            (6, "x x x x x x", 5)]
+            (6, "x\u00a0x x x x x", 5)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, runs int")
     found = sorted(runs.run_report(documents).collect(), key=str)
     kept = {r.doc_id: r for r in found}
