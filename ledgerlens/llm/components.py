@@ -116,3 +116,18 @@ def bucket_components(probes: DataFrame, entries: DataFrame,
     merged = connected_components(confirm(pairs).select(F.col("root").alias("a"), F.col("other_root").alias("b")))
     alone = merged.join(roots, "item", "left_anti")  # linked only now
     return pin(follow(roots, merged.toDF("old", "new")).union(alone))
+
+
+def named_groups(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add ``component_id`` to stored rows (doc_id, item, ...): the smallest doc_id of the item's group.
+
+    ``roots`` (item, root) names the groups of items that have links. Rows without
+    an item are groups of their own.
+    """
+    firsts = rows.where("item is not null").groupBy("item").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
+    rooted = pin(firsts.join(broadcast_if_small(roots), "item", "left").withColumn("root", F.coalesce("root", "item")))
+    names = rooted.groupBy("root").agg(F.min("first").alias("component_id"), F.sum("rows").alias("rows")).where("rows > 1")
+    named = pin(rooted.drop("rows").join(names, "root").select("item", "component_id"))
+    alone = F.struct(F.col("doc_id").alias("component_id"))
+    found = rows.join(broadcast_if_small(named).withColumn("group", F.struct("component_id")).drop("component_id"), "item", "left")
+    return found.withColumn("component_id", F.coalesce("group", alone)["component_id"]).drop("group")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.llm import (
-    line_dedup, mixing, nearest, quality, sharding, simhash, subwords, token_counts, url_filter,
+    line_dedup, minhash, mixing, nearest, quality, sharding, simhash, subwords, token_counts, url_filter,
 )
 
 # Host, path, action.
@@ -61,6 +61,11 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(_documents(spark, folder), width=3, distance=2)
 
 
+def minhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document, by its shared five-word shingles."""
+    return minhash.near_duplicates(_documents(spark, folder), width=5, percent=85)
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document in 24 shards of nearly equal bytes."""
     placed = sharding.assign_shards(_documents(spark, folder), shards=24)
