@@ -8,7 +8,8 @@ Texts are posted under each place and value. A value that no other text has can'
 count, and a text without enough shared values has no partner: most texts go here.
 Of the rest, the rarest values are enough to find every pair that could reach the
 needed count; values shared by many are skipped. Signatures are then compared in
-full, and so are the sets of those that pass.
+full, and so are the sets of those that pass, first with the best-known text of
+each value, then among those still apart.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ledgerlens.llm.common import ROW, pin, row_key
-from ledgerlens.llm.components import bucket_components, named_groups
+from ledgerlens.llm.common import ROW, broadcast_if_small, pin, row_key
+from ledgerlens.llm.components import connected_components, named_groups
 from ledgerlens.llm.hashing import WordHashes, gram_hashes, mixed
 
 PLACES = 40  # values in a signature
@@ -105,12 +106,48 @@ def rare_postings(signatures: DataFrame, matches: int) -> DataFrame:
 
     Two texts that agree at ``matches`` places have at most as many others that
     are rarer, in one order of rarity for all. So they meet below that limit.
+    ``known`` grows with the number of texts that share an item's values.
     """
     postings = signatures.select("item", F.explode("signature").alias("bucket"))
     shared = postings.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
     ranked = (postings.join(shared, "bucket").groupBy("item")
-              .agg(F.sort_array(F.collect_list(F.struct("texts", "bucket"))).alias("values")).where(F.size("values") >= matches))
-    return ranked.select("item", F.explode(F.slice("values", F.lit(1), F.size("values") - (matches - 1))).alias("value")).select("value.bucket", "item")
+              .agg(F.sum("texts").alias("known"), F.sort_array(F.collect_list(F.struct("texts", "bucket"))).alias("values"))
+              .where(F.size("values") >= matches))
+    rarest = F.slice("values", F.lit(1), F.size("values") - (matches - 1))
+    return ranked.select("item", "known", F.explode(rarest).alias("value")).select("value.bucket", "item", "known")
+
+
+def central_pairs(postings: DataFrame) -> DataFrame:
+    """Each item with the best-known one of each of its buckets; of near copies, that is their common original."""
+    heads = pin(postings.groupBy("bucket").agg(F.max(F.struct("known", "item"))["item"].alias("head"), F.count("*").alias("items")).where("items > 1"))
+    return (postings.join(broadcast_if_small(heads.drop("items")), "bucket").where("item <> head")
+            .select(F.least("item", "head").alias("a"), F.greatest("item", "head").alias("b")).distinct())
+
+
+def remaining_pairs(postings: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a bucket but no group yet, and may still have ``percent`` of their shingles in common.
+
+    Many copies of one original may differ too much from each other. They share
+    most values, so their full sets decide which of them meet: similar sets share
+    one of their rarest shingles, the sooner the more alike they have to be.
+    """
+    rooted = pin(postings.join(roots, "item", "left").select("bucket", "item", F.coalesce("root", "item").alias("root")))
+    apart = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
+    rest = pin(rooted.join(broadcast_if_small(pin(apart)), "bucket").select("item", "root").distinct())
+    shingles = pin(rest.join(sets, "item").select("item", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")))
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    ranked = (shingles.join(shared, "shingle").groupBy("item", "root", "size")
+              .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("values")))
+    # ``left``: shingles from this one on, by rarity; those that no other text has come before.
+    posted = pin(ranked.select("item", "root", "size", F.posexplode("values").alias("at", "value"), F.size("values").alias("count"))
+                 .select("item", "root", "size", "value.shingle", (F.col("count") - F.col("at")).alias("left"))
+                 .where(100 * F.col("left") >= percent * F.col("size")))
+    needed = percent * (F.col("size") + F.col("other_size"))
+    return (posted.join(posted.toDF("other", "other_root", "other_size", "shingle", "other_left"), "shingle")
+            .where((F.col("root") != F.col("other_root")) & (F.struct("size", "item") < F.struct("other_size", "other"))
+                   & (100 * F.col("size") >= percent * F.col("other_size"))
+                   & ((100 + percent) * F.least("left", "other_left") >= needed))
+            .select(F.col("item").alias("a"), F.col("other").alias("b")).distinct())
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -142,5 +179,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         return (close.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
                 .where((100 + percent) * common >= percent * (F.size("left") + F.size("right"))).select(*pairs.columns))
 
-    groups = named_groups(outlined.select("doc_id", "n_shingles", "item"), bucket_components(postings, postings, confirmed))
+    links = pin(confirmed(central_pairs(postings)))
+    others = confirmed(remaining_pairs(postings, connected_components(links), sets, percent))
+    groups = named_groups(outlined.select("doc_id", "n_shingles", "item"), connected_components(links.union(others)))
     return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
