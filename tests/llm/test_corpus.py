@@ -129,12 +129,21 @@ def test_url_rules(spark):
 
 
 def test_segmentations_differ_and_decode(spark, documents):
-    model = sentencepiece.SentencePieceProcessor(model_file=PIECES)
-    found = subwords.sample_segmentations(documents.where("doc_id <> 6 and text <> ''"), PIECES, k=3).collect()
-    texts = {r.doc_id: r.text for r in documents.collect()}
+    texts = {r.doc_id: r.text for r in documents.where("doc_id <> 6").collect()} | {
+        50: "  def f():\n        return  1 ", 51: " ", 52: "a \u2581 b\u2581", 53: "\u65e5\u672c \U0001f642 \u00e9t\u00e9", 54: "\x7f\x00 x" + " " * 40}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = (subwords.sample_segmentations(rows, PIECES, k=3).withColumn("decoded", subwords.decoded(F.col("tokens"), PIECES)).collect())
     for r in found:
-        assert model.decode(list(r.tokens)) == texts[r.doc_id] and r.log_inclusion <= 0
-    assert len({(r.doc_id, tuple(r.tokens)) for r in found}) == 3 * len({r.doc_id for r in found})
+        assert r.decoded == (texts[r.doc_id] or "") and r.log_inclusion <= 0
+    assert len({(r.doc_id, tuple(r.tokens)) for r in found}) == len(found) > 3 * (len(texts) - 4)
+
+
+def test_indented_text_can_use_long_spaces():
+    model = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    spaces = {n for n in range(model.get_piece_size()) if set(model.id_to_piece(n)) == {subwords.SPACE} and len(model.id_to_piece(n)) > 1}
+    lattice = subwords.Lattice(subwords.vocabulary_of(PIECES), [" " * 11 + "return"])
+    drawn = [subwords.sample(lattice, lattice.starts, 1, np.random.default_rng(n))[0][0] for n in range(50)]
+    assert spaces & {token for edges in drawn for token in lattice.tokens(edges).tolist()}
 
 
 def test_first_segmentation_follows_its_probability():
