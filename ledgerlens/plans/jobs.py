@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.calendar import month
 from ledgerlens.operators import (
     accounts, approximate, balances, behaviour, corrections, engagement, exploration, exposure, learning, patterns,
     quality, restatements, risk, segmentation,
@@ -25,8 +26,8 @@ from ledgerlens.sources import landing
 from ledgerlens.sources.ledger import (
     load_transactions as _load, read_corrections, read_landing_lines, read_raw_transactions,
 )
+from ledgerlens.sources.merged_table import merge_table, read_merged
 from ledgerlens.sources.sinks import store_table
-from ledgerlens.sources.stored_table import StoredTable
 from ledgerlens.streaming import ledger_stream
 
 LEDGER = "bank_transactions.parquet"
@@ -100,11 +101,17 @@ def ingest_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
                        table_path(spark, "landed_transactions", folder))
 
 
+def _merged_by_month(rows: DataFrame, path: str) -> DataFrame:
+    merge_table(rows, path, "transaction_id", month(F.col("transaction_ts")))
+    return read_merged(rows, path, "transaction_id")
+
+
 def apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the corrections feed into the deduplicated ledger and store the
-    corrected ledger; rerunning with the same feed gives the same table."""
+    """Merge the corrections feed into the stored ledger: update and delete its
+    transactions. Only months with a change are written; the same feed again
+    changes nothing."""
     merged = corrections.apply_corrections(_dedup(spark, folder), _corrections(spark, folder))
-    return StoredTable(spark, table_path(spark, "corrected_transactions", folder)).replace(merged)
+    return _merged_by_month(merged, table_path(spark, "corrected_transactions", folder))
 
 
 def consolidated_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +122,7 @@ def consolidated_ledger(spark: SparkSession, folder: str) -> DataFrame:
     store_table(landing.landing_quarantine(classified), table_path(spark, "consolidation_quarantine", folder))
     merged = restatements.consolidated_ledger(
         _dedup(spark, folder), landing.ingest_landing_lines(classified), _corrections(spark, folder))
-    return StoredTable(spark, table_path(spark, "consolidated_transactions", folder)).replace(merged)
+    return _merged_by_month(merged, table_path(spark, "consolidated_transactions", folder))
 
 
 def balance_consistency(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,34 +404,50 @@ def month_close_restatements(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- publishing ----------------------------------------------------------
 
-PUBLISHED_REPORTS = [
-    "transaction_count", "column_profile", "duplicate_transactions", "date_range",
-    "type_breakdown", "channel_breakdown", "occupation_distribution", "amount_summary",
-    "top_accounts", "account_segments", "segment_distribution", "occupation_profile",
-    "segment_by_occupation", "occupation_conflicts", "segment_profile", "monthly_trend",
-    "weekday_distribution", "monthly_channel_volume", "channel_type_stats", "active_accounts",
-    "spend_deviation", "risk_scores", "risk_by_segment",
-]
-
-
-def published_report(spark: SparkSession, name: str) -> StoredTable:
-    """The stored table of a published report, by the report's name."""
-    return StoredTable(spark, table_path(spark, f"reports/{name}"))
+# The analyses that ``publish_reports`` stores, each over canonical rows.
+PUBLISHED_REPORTS = {
+    "transaction_count": exploration.transaction_count,
+    "column_profile": exploration.column_profile,
+    "duplicate_transactions": exploration.duplicate_transactions,
+    "date_range": exploration.date_range,
+    "type_breakdown": exploration.type_breakdown,
+    "channel_breakdown": exploration.channel_breakdown,
+    "occupation_distribution": exploration.occupation_distribution,
+    "amount_summary": exploration.amount_summary,
+    "top_accounts": exploration.top_accounts,
+    "account_segments": segmentation.account_segments,
+    "segment_distribution": segmentation.segment_distribution,
+    "occupation_profile": segmentation.occupation_profile,
+    "segment_by_occupation": segmentation.segment_by_occupation,
+    "occupation_conflicts": quality.occupation_conflicts,
+    "segment_profile": segmentation.segment_profile,
+    "monthly_trend": patterns.monthly_trend,
+    "weekday_distribution": patterns.weekday_distribution,
+    "monthly_channel_volume": patterns.monthly_channel_volume,
+    "channel_type_stats": patterns.channel_type_stats,
+    "active_accounts": patterns.active_accounts,
+    "spend_deviation": risk.spend_deviation,
+    "risk_scores": risk.risk_scores,
+    "risk_by_segment": risk.risk_by_segment,
+}
+
+
+def published_report(spark: SparkSession, name: str) -> DataFrame:
+    """A published report, by its name. It is a plain Parquet table."""
+    return spark.read.parquet(table_path(spark, f"reports/{name}"))
 
 
 def publish_reports(spark: SparkSession, folder: str, parallel: int = 4) -> DataFrame:
     """Run the standard reports and store each as a table named after it.
 
-    A report's new table takes the place of the old one only once it is
-    written, so a report that fails leaves every table as it was. Reports are independent Spark jobs and are submitted
-    from ``parallel`` threads so that small reports share the cluster.
-    Returns a manifest of report names and row counts.
+    The raw ledger is read once. All reports are worked out before the first one is
+    stored, so a report that fails leaves every table as it was. ``parallel`` of
+    them run at a time, so that small ones share the cluster. Returns a manifest
+    of report names and row counts.
     """
-    registry = globals()
-
-    def publish(name: str) -> tuple[str, int]:
-        return name, published_report(spark, name).replace(registry[name](spark, folder)).count()
-
+    ensure_checkpoint_dir(spark)
+    canonical = _tx(spark, folder).checkpoint()
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        manifest = list(pool.map(publish, PUBLISHED_REPORTS))
+        results = dict(pool.map(lambda report: (report[0], report[1](canonical).checkpoint()), PUBLISHED_REPORTS.items()))
+        manifest = list(pool.map(lambda name: (name, store_table(results[name], table_path(spark, f"reports/{name}")).count()), results))
     return spark.createDataFrame(manifest, "report_name string, row_count bigint")

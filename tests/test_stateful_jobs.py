@@ -14,7 +14,7 @@ from ledgerlens.operators import corrections, quality, risk, segmentation
 from ledgerlens.plans import incremental, jobs
 from ledgerlens.schema import CANONICAL_NAMES
 from ledgerlens.sources.ledger import load_transactions, read_corrections, read_raw_transactions
-from ledgerlens.sources.stored_table import StoredTable
+from ledgerlens.sources.merged_table import merge_table, read_merged
 from ledgerlens.streaming import ledger_stream
 from tests.conftest import data_root, rows_of
 
@@ -57,12 +57,10 @@ def test_incremental_runs_and_restart(spark, expected_dedup):
     step = (bounds[1] - bounds[0]) / 3
     incremental.run_incremental_load(spark, raw, table_dir, until=bounds[0] + step)
     first_mark = incremental.committed_mark(spark, table_dir)
-    # a run stopped before its commit: the data may be written, but no commit
-    # lists it, so the next run repeats it
-    before = StoredTable(spark, table_dir).read().count()
-    StoredTable(spark, table_dir).write_part(
-        load_transactions(spark, _ledger(spark)).where(F.col("received_at") < bounds[0] + 2 * step))
-    assert StoredTable(spark, table_dir).read().count() == before
+    before = incremental.read_loaded_table(spark, table_dir).count()
+    # a run stopped before it stored its mark: nobody reads its rows, and the next run overwrites them
+    load_transactions(spark, _ledger(spark)).limit(500).write.parquet(f"{table_dir}/rows/load=2")
+    assert incremental.read_loaded_table(spark, table_dir).count() == before
     assert incremental.committed_mark(spark, table_dir) == first_mark
     incremental.run_incremental_load(spark, raw, table_dir, until=bounds[0] + 2 * step)
     incremental.run_incremental_load(spark, raw, table_dir)
@@ -71,7 +69,6 @@ def test_incremental_runs_and_restart(spark, expected_dedup):
 
 
 def test_streams_restart_and_replay(spark, split_ledger, expected_dedup, monkeypatch):
-    monkeypatch.setattr(incremental.merge_parts, "__defaults__", (2,))
     src, base = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
     jobs_of = {"table": ledger_stream.run_ledger_stream, "accounts": ledger_stream.stream_account_totals,
                "days": ledger_stream.stream_daily_volume}
@@ -79,12 +76,19 @@ def test_streams_restart_and_replay(spark, split_ledger, expected_dedup, monkeyp
         shutil.copy(path, src)
     with ThreadPoolExecutor(3) as pool:  # side by side, each with its own state
         list(pool.map(lambda name: jobs_of[name](spark, src, f"{base}/{name}", max_files_per_trigger=1), jobs_of))
-    # the last batch delivered once more, as may happen after a failure
-    again = read_raw_transactions(spark, split_ledger[1])
-    ledger_stream.ledger_batch_writer(f"{base}/table")(again, 1)
-    ledger_stream.totals_batch_writer(f"{base}/days", {"day": F.to_date("transaction_ts"), "channel": F.col("channel")})(again, 1)
+    ledger_stream.ledger_batch_writer(f"{base}/table")(read_raw_transactions(spark, split_ledger[1]), 1)  # delivered once more
     for path in split_ledger[2:]:
         shutil.copy(path, src)
+    with monkeypatch.context() as patch:  # stopped after storing a batch, but before the checkpoint knows
+        write = ledger_stream.totals_batch_writer(f"{base}/days")
+
+        def stopped(changes, batch_id):
+            write(changes, batch_id)
+            raise RuntimeError("stopped on purpose")
+
+        patch.setattr(ledger_stream, "totals_batch_writer", lambda _: stopped)
+        with pytest.raises(Exception, match="stopped on purpose"):
+            ledger_stream.stream_daily_volume(spark, src, f"{base}/days", max_files_per_trigger=2)
     for name, run in jobs_of.items():
         run(spark, src, f"{base}/{name}", max_files_per_trigger=2)
     _same(ledger_stream.streamed_table(spark, f"{base}/table"), expected_dedup)
@@ -122,6 +126,29 @@ def test_apply_corrections_is_idempotent(spark, expected_dedup):
     assert once.count() == expected_dedup.count() - deleted
 
 
+def test_merging_rewrites_only_what_changed(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+
+    def merged(*rows):
+        table = spark.createDataFrame(list(rows), "id string, month string, amount int")
+        changed = merge_table(table, path, "id", F.col("month"))
+        assert sorted(tuple(r) for r in read_merged(table, path, "id").collect()) == sorted(rows, key=str)
+        return changed
+
+    first = [("a", "2023-01", 1), ("b", "2023-02", 2), ("c", None, 3)]
+    assert merged(*first) == ["2023-01", "2023-02", "none"] and merged(*first) == []
+    assert merged(first[0], ("b", "2023-02", 5), first[2]) == ["2023-02"]
+    assert merged(first[0], first[2]) == ["2023-02"] and merged(first[0], first[2]) == []  # all rows of a month deleted
+    assert merged(*first) == ["2023-02"]
+
+
+def test_corrections_feed_rewrites_no_month_twice(spark, monkeypatch):
+    changed, folder = [], f"{data_root()}/sf0.001"
+    monkeypatch.setattr(jobs, "merge_table", lambda *args: changed.append(merge_table(*args)))
+    first = rows_of([tuple(r) for r in jobs.apply_corrections(spark, folder).collect()])
+    assert rows_of([tuple(r) for r in jobs.apply_corrections(spark, folder).collect()]) == first and changed[-1] == []
+
+
 def test_publish_reports_manifest(spark):
     folder = f"{data_root()}/{SCALE}"
     manifest = {r.report_name: r.row_count for r in jobs.publish_reports(spark, folder).collect()}
@@ -161,14 +188,11 @@ def test_incremental_load_ignores_session_time_zone(spark, expected_dedup):
 def test_failed_report_leaves_published_tables(spark, monkeypatch):
     folder = f"{data_root()}/sf0.001"
     jobs.publish_reports(spark, folder)
-    before = rows_of([tuple(r) for r in jobs.published_report(spark, "top_accounts").read().collect()])
-
-    def broken(spark_, folder_):
-        return jobs.top_accounts(spark_, folder_).withColumn(
-            "total_spend", F.raise_error(F.lit("report failed on purpose")))
+    before = rows_of([tuple(r) for r in jobs.published_report(spark, "top_accounts").collect()])
 
-    monkeypatch.setattr(jobs, "top_accounts", broken)
+    broken = lambda tx: tx.select(F.raise_error(F.lit("report failed on purpose")).alias("total_spend"))
+    monkeypatch.setitem(jobs.PUBLISHED_REPORTS, "top_accounts", broken)
     with pytest.raises(Exception):
         jobs.publish_reports(spark, folder)
-    after = rows_of([tuple(r) for r in jobs.published_report(spark, "top_accounts").read().collect()])
+    after = rows_of([tuple(r) for r in jobs.published_report(spark, "top_accounts").collect()])
     assert after == before
