@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import month
 from ledgerlens.operators import (
-    accounts, approximate, balances, behaviour, corrections, engagement, exploration, exposure, learning, patterns,
-    quality, restatements, risk, segmentation,
+    accounts, agreement, approximate, balances, behaviour, corrections, engagement, exploration, exposure, history, learning, patterns,
+    proximity, quality, restatements, risk, segmentation,
 )
 from ledgerlens.plans import incremental
 from ledgerlens.session import ensure_checkpoint_dir, table_path
@@ -402,6 +402,17 @@ def month_close_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return restatements.month_close_restatements(_tx(spark, folder), _corrections(spark, folder))
 
 
+def ledger_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every version of every transaction with the period it was valid."""
+    return store_table(history.ledger_history(_tx(spark, folder), _corrections(spark, folder)), table_path(spark, "ledger_history", folder))
+
+def account_risk_proximity(spark: SparkSession, folder: str) -> DataFrame:
+    return proximity.account_risk_proximity(_tx(spark, folder))
+
+def risk_rule_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    return agreement.risk_rule_agreement(_tx(spark, folder))
+
+
 # ---- publishing ----------------------------------------------------------
 
 # The analyses that ``publish_reports`` stores, each over canonical rows.
