@@ -21,7 +21,8 @@ from pyspark.sql.types import StringType
 from ledgerlens.llm.common import ROW, broadcast_if_small, pin, row_key
 from ledgerlens.llm.components import bucket_components
 
-MIN_WORDS = 5  # shorter lines are left alone: too many are alike by chance
+DROPPED = "__dropped__"
+MIN_WORDS = 5  # shorter lines count as repeated only if they are equal
 SIMILARITY = 0.8
 RUN = 3  # words in a key
 ALL_RUNS_TO = 15  # words up to which a line gives every run as a key
@@ -91,7 +92,7 @@ class WordBits(dict):
 
 
 def lines_of(text: Column) -> Column:
-    """Array of (line, id, words, sketch) of a text's lines with at least ``MIN_WORDS`` words.
+    """Array of (line, id, words, sketch) of a text's lines with any word.
 
     ``id`` is a hash of the normalised line, ``line`` its number from 0, ``words``
     their count. A bit of ``sketch`` tells whether the words that fall on it are
@@ -103,7 +104,7 @@ def lines_of(text: Column) -> Column:
         places, ids, counts, sketches, offsets, bits = [], [], [], [], [0], WordBits()
         for value in texts:
             for number, line in enumerate(normalised_lines(value.as_py() or "")):
-                if line.count(" ") >= MIN_WORDS - 1:
+                if line:
                     words = line.split(" ")
                     places.append(number)
                     ids.append(line_id(line))
@@ -231,7 +232,7 @@ def without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """Line numbers to drop from each document: all but the first of every group of similar lines.
 
-    Returns the document's key and ``dropped``, an array; documents that keep
+    Returns the document's key and an array of numbers; documents that keep
     every line have no row. The first line is the one of the smallest doc_id
     (NULL last), then the topmost. Rows that agree in doc_id, source and text
     are one document.
@@ -262,7 +263,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     firsts = (grouped.groupBy("root").agg(F.min("place").alias("first"), F.max("place").alias("last"))
               .where("first < last").select("root", "first"))
     return (grouped.join(broadcast_if_small(pin(firsts)), "root").where("place <> first")
-            .groupBy(ROW).agg(F.collect_set("line").alias("dropped")))
+            .groupBy(ROW).agg(F.collect_set("line").alias(DROPPED)))
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -274,9 +275,9 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """
     gone = broadcast_if_small(pin(repeated_lines(documents)))
     joined = documents.withColumn(ROW, row_key()).join(gone, ROW, "left")
-    changed = joined.withColumn("text", without_lines(F.col("text"), F.col("dropped")))
-    kept = changed.where(F.col("dropped").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    changed = joined.withColumn("text", without_lines(F.col("text"), F.col(DROPPED)))
+    kept = changed.where(F.col(DROPPED).isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in documents.columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
-        kept = kept.withColumn("n_chars", F.when(F.col("dropped").isNull(), F.col("n_chars")).otherwise(length))
+        kept = kept.withColumn("n_chars", F.when(F.col(DROPPED).isNull(), F.col("n_chars")).otherwise(length))
     return kept.select(*documents.columns)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ledgerlens.llm.common import ROW, WORD, broadcast_if_small, in_order, pin, row_key
+from ledgerlens.llm.common import PAYLOAD, ROW, WORD, broadcast_if_small, in_order, pin, row_key
 
 # Expected copies are counted in units of 2^-30, so that sums of them are exact.
 UNIT_BITS = 30
@@ -65,7 +65,9 @@ def draw_copies(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), budg
         F.when(F.col("source_size") > 0, F.round(F.col("target") / F.col("source_size") * unit)).otherwise(0)
         .cast("long").alias("rate"),
         F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(unit)).alias("offset")))
-    passed = F.col("offset") + F.col("rate") * (F.col("rows_before") + F.col("at") - F.col("first"))
+    # Every 2^30 documents add a whole number of copies. Left out, it changes no difference, and the sum stays small.
+    place = (F.col("rows_before") + F.col("at") - F.col("first")).bitwiseAND(F.lit(unit - 1))
+    passed = F.col("offset") + F.col("rate") * place
     return (placed.join(broadcast_if_small(plan), (F.col("run") == F.col("in_run"))
                         & F.col("source").eqNullSafe(F.col("from_source")))
             .select(ROW, "doc_id", "size", "source_size", "target",
@@ -75,11 +77,15 @@ def draw_copies(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), budg
 def mix(documents: DataFrame, **options) -> DataFrame:
     """The mixed corpus: every document as often as ``draw_copies`` takes it.
 
-    Columns stay as they are. Rows that agree in doc_id, source and text share
-    the copies drawn for them evenly, as far as whole copies go.
+    Columns stay as they are. Rows that agree in doc_id, source and text are one
+    document, which is taken as often as was drawn for all of them.
     """
-    drawn = draw_copies(documents, **options).groupBy(ROW).agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
-    share = F.ceil(F.col("copies") / F.col("rows")).cast("int")
-    taken = pin(drawn.where("copies > 0").select(ROW, share.alias("__copies__")))
-    return (documents.withColumn(ROW, row_key()).join(broadcast_if_small(taken), ROW)
-            .withColumn("__copy__", F.explode(F.sequence(F.lit(1), "__copies__"))).select(*documents.columns))
+    drawn = draw_copies(documents, **options).groupBy(ROW).agg(F.sum("copies").cast("int").alias("__copies__"), F.count("*").alias("__rows__"))
+    taken = pin(drawn.where("__copies__ > 0"))
+    chosen = documents.withColumn(ROW, row_key()).join(broadcast_if_small(taken), ROW)
+    copies = F.explode(F.sequence(F.lit(1), "__copies__"))
+    mixed = chosen.where("__rows__ = 1").withColumn("__copy__", copies).select(*documents.columns)
+    if taken.where("__rows__ > 1").isEmpty():
+        return mixed
+    repeated = chosen.where("__rows__ > 1").groupBy(ROW, "__copies__").agg(F.first(F.struct(*documents.columns)).alias(PAYLOAD))
+    return mixed.union(repeated.withColumn("__copy__", copies).select(f"{PAYLOAD}.*"))

@@ -86,12 +86,14 @@ class TokenCounter:
         """Tokens of a huge text, from overlapping chunks spliced where their pieces agree.
 
         The encoding is right from ``since`` on. If the next chunk shares no
-        boundary with it, the overlap doubles, at most until it starts there.
+        boundary with it, the overlap doubles, at most until it starts there. A
+        chunk is at least as long as what it repeats, so that a very long word is
+        not encoded over and over.
         """
         total, since, end = 0, 0, min(len(text), self.chunk)
         known = self.boundaries(text, 0, end)
         while end < len(text):
-            overlap, further = self.overlap, min(len(text), end + self.chunk)
+            overlap, further = self.overlap, min(len(text), end + max(self.chunk, end - since))
             while True:
                 following = self.boundaries(text, max(since, end - overlap), further)
                 common = known.keys() & following.keys()

@@ -60,7 +60,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
                .join(broadcast_if_small(stated.withColumn("short", short("rule_digest"))), "short")
                .where("digest = rule_digest"))
     best = F.max(F.struct(F.length("rule").alias("length"), "host_length", F.col("action"), F.col("rule"))).alias("best")
-    decided = matches.groupBy("host", "path").agg(best)
-    return parts.join(decided, ["host", "path"], "left").select(
+    # As a struct, the key isn't the one that the aggregate is dealt out by, so Spark can split a busy address.
+    decided = matches.groupBy("host", "path").agg(best).select(F.struct("host", "path").alias("address"), "best")
+    return parts.withColumn("address", F.struct("host", "path")).join(decided, "address", "left").select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"),
         F.coalesce("best.action", F.lit(default)).alias("verdict"))

@@ -69,6 +69,43 @@ def test_mix_meets_targets(spark):
     assert mixing.mix(docs).count() == drawn.agg(F.sum("copies")).first()[0]
 
 
+def test_repeated_rows_are_taken_as_often_as_drawn(spark):
+    rows = [(n // 7, f"{n // 7} " + "word " * 9, "en", "one", 0, "") for n in range(700)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    drawn = {r.doc_id: r.copies for r in mixing.draw_copies(docs).groupBy("doc_id").agg(F.sum("copies").alias("copies")).collect()}
+    taken = Counter(r.doc_id for r in mixing.mix(docs).collect())
+    assert taken == {n: copies for n, copies in drawn.items() if copies} and abs(sum(taken.values()) - 1050) <= 1
+
+
+def test_very_long_words_are_encoded_a_few_times_only(monkeypatch):
+    counter, encoded = token_counts.TokenCounter(BYTES, chunk=1000, overlap=50), []
+    once = counter.boundaries
+    monkeypatch.setattr(counter, "boundaries", lambda text, start, end: encoded.append(end - start) or once(text, start, end))
+    text = "word " + "abcdefgh" * 12_000 + " end"
+    assert counter.count_spliced(text) == len(Tokenizer.from_file(BYTES).encode(text, add_special_tokens=False).ids)
+    assert sum(encoded) < 25 * len(text)
+
+
+def test_busy_address_is_split(spark):
+    """Half of all pages have one address; adaptive execution shares them out."""
+    pages = spark.range(200_000).selectExpr("id AS page_id", "'http://www.a.com/' || if(id % 2 = 0, 'busy', string(id)) AS url")
+    rules = spark.createDataFrame([("a.com", "/b", "block")], "host string, path string, action string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        judged = url_filter.filter_urls(pages, rules)
+        assert judged.where("verdict = 'block'").count() == 100_000
+        judged.collect()
+        assert "skew=true" in judged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value) if value is not None else spark.conf.unset(name)
+
+
 def test_token_counts_are_exact():
     plain = Tokenizer.from_file(BYTES)
     tiny = token_counts.TokenCounter(BYTES, chunk=40, overlap=3)
@@ -188,6 +225,13 @@ def test_repeated_lines_go(documents):
     assert kept[8].text.count("\n") == 1 and kept[4].text is None and kept[5].text == "" and kept[7].text == "short one"
 
 
+def test_short_lines_go_only_if_equal(spark):
+    texts = ["All rights reserved.\nfirst text", "second text\nall rights RESERVED", "all rights observed\nthird text", "third words\n\n"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'s' AS source", "1 AS dropped", "2 AS line")
+    kept = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(rows).collect()}
+    assert kept == {0: texts[0], 1: "second text", 2: texts[2], 3: texts[3]}
+
+
 @pytest.mark.parametrize("every", [20, 5])
 def test_lines_with_spread_changes_go(spark, every):
     """One word in 20, or in 5, is replaced, in lines of many lengths."""
