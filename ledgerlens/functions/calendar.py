@@ -42,3 +42,9 @@ def epoch_micros(ts: Column) -> Column:
 def from_epoch_micros(micros: Column) -> Column:
     """Inverse of :func:`epoch_micros`."""
     return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
+
+
+def time_bucket(micros: Column, width: int) -> Column:
+    """floor(micros / width) as an exact long."""
+    w = F.lit(width).cast("long")
+    return ((micros - F.pmod(micros, w)) / w).cast("long")

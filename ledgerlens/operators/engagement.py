@@ -140,3 +140,26 @@ def annual_spend_tiers(tx: DataFrame, register: DataFrame, tiers: ValueTiers = D
         "account_id", "opened_at", "observed_days",
         exact_ratio(yearly, c("observed_days"), num_scale=2).alias("annual_spend"),
         label.alias("annual_segment"), tiers.label(c("total_spend")).alias("customer_segment"))
+
+
+def account_survival(tx: DataFrame, before: str = BEFORE, idle: int = 90, tiers: ValueTiers = DEFAULT_TIERS) -> DataFrame:
+    """Per value tier: the share of accounts still active so many days after their first transaction.
+
+    An account is lost if its last transaction lies more than ``idle`` days before the
+    latest of all, over rows before the cutoff. The lifetime of the others is only known
+    to be at least what it is so far, so they count as at risk up to then, and never
+    as lost. One row per tier and lifetime at which an account was lost.
+    """
+    c = F.col
+    day = F.when(c("transaction_ts") < F.lit(before).cast("timestamp_ntz"), F.to_date("transaction_ts"))
+    spans = (tx.where(c("account_id").isNotNull()).groupBy("account_id")
+             .agg(tiers.label(F.sum("amount")).alias("customer_segment"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+             .where(c("first_day").isNotNull())
+             .groupBy("customer_segment", F.date_diff("last_day", "first_day").alias("days"), "last_day").agg(F.count("*").alias("accounts")))
+    latest = spans.agg(F.max("last_day")).scalar()
+    lives = (spans.withColumn("is_lost", F.date_diff(latest, "last_day") > idle).groupBy("customer_segment", "days")
+             .agg(F.sum("accounts").alias("accounts"), F.sum(F.when(c("is_lost"), c("accounts")).otherwise(0)).alias("lost")))
+    tier = Window.partitionBy("customer_segment")
+    lives = lives.withColumn("at_risk", F.sum("accounts").over(tier.orderBy(F.desc("days")))).where("lost > 0")
+    return lives.select("customer_segment", "days", "at_risk", "lost",
+                        F.product(1 - c("lost") / c("at_risk")).over(tier.orderBy("days")).alias("survival"))

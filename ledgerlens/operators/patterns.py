@@ -177,3 +177,60 @@ def daily_volume(tx: DataFrame) -> DataFrame:
         F.count_if(F.col("transaction_type") == "Debit").alias("debits"))
     return g.select("day", "transactions", money(F.col("s")).alias("total_volume"), "accounts",
                     percentage(F.col("debits"), F.col("transactions")).alias("debit_share_pct"))
+
+
+def _median(values: Column) -> Column:
+    """Median of an array of numbers; the mean of the middle two if their number is even."""
+    ranked, size = F.array_sort(values), F.size(values)
+    return (F.get(ranked, F.floor((size - 1) / 2)) + F.get(ranked, F.floor(size / 2))) / 2
+
+
+def daily_volume_anomalies(tx: DataFrame, before: str = DEFAULT_CUTOFF, threshold: float = 3) -> DataFrame:
+    """Days with far more or fewer transactions than the same weekday in the weeks around them.
+
+    Each channel, and all together ('All'), is held against its own counts up to four
+    weeks before and after. Their median is expected. The spread that a score is
+    measured in comes from their distances to it, and is at least what chance gives.
+    Idle days count as zero. Windows see one row per channel and date.
+    """
+    c = F.col
+    counts = _before(tx, before).groupBy("channel", F.to_date("transaction_ts").alias("day")).agg(F.count("*").alias("n"))
+    counts = counts.select("day", "n", F.explode(F.array(F.struct("channel"), F.struct(F.lit("All").alias("channel")))).alias("series"))
+    counts = counts.groupBy("series", "day").agg(F.sum("n").alias("n"))
+    everywhere = Window.partitionBy()
+    series = (counts.withColumn("first", F.min("day").over(everywhere)).withColumn("last", F.max("day").over(everywhere))
+              .groupBy("series", "first", "last").agg(F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("found")))
+    days = series.select("series", "found", F.explode(F.sequence("first", "last")).alias("day")).select(
+        "series", "day", F.coalesce(F.try_element_at("found", c("day")), F.lit(0)).alias("transactions"))
+    in_time = Window.partitionBy("series").orderBy("day")
+    near = F.array_compact(F.array(*[F.lag("transactions", 7 * weeks).over(in_time) for weeks in (-4, -3, -2, -1, 1, 2, 3, 4)]))
+    expected = days.withColumn("near", near).where(F.size("near") > 0).withColumn("expected", _median(c("near")))
+    distances = F.transform("near", lambda count: F.abs(count - c("expected")))
+    spread = F.greatest(F.lit(1.0), F.sqrt("expected"), 1.4826 * _median(distances))
+    return (expected.withColumn("score", (c("transactions") - c("expected")) / spread).where(F.abs("score") > threshold)
+            .select("day", "series.channel", "transactions", "expected", "score"))
+
+
+def annualised_projection(tx: DataFrame, before: str = DEFAULT_CUTOFF, exclude: tuple[str, ...] = ("2023-04",)) -> DataFrame:
+    """A year's transactions and volume per channel, and for all ('All'), carried on from the months before the cutoff.
+
+    Months in ``exclude``, whose figures nobody could explain, are left out; the last
+    column shows the volume with them.
+    """
+    c = F.col
+    months = (_before(tx, before).groupBy("channel", month(c("transaction_ts")).alias("month"))
+              .agg(F.count("*").alias("n"), F.sum("amount").alias("volume"))
+              .withColumn("used", ~c("month").isin(list(exclude))))
+    everywhere = Window.partitionBy()  # over one row per channel and month
+
+    def number(taken: Column) -> Column:
+        return F.size(F.collect_set(F.when(taken, c("month"))).over(everywhere))
+
+    months = months.withColumn("months_used", number(c("used"))).withColumn("all_months", number(F.lit(True)))
+    series = F.explode(F.array(F.struct("channel"), F.struct(F.lit("All").alias("channel")))).alias("series")
+    totals = months.select("*", series).groupBy("series", "months_used", "all_months").agg(
+        F.sum(F.when(c("used"), c("n"))).alias("n"), F.sum(F.when(c("used"), c("volume"))).alias("volume"), F.sum("volume").alias("all_volume"))
+    return totals.where("n > 0").select(
+        "series.channel", "months_used", exact_ratio(12 * c("n"), c("months_used")).alias("projected_transactions"),
+        exact_ratio(12 * c("volume"), c("months_used"), num_scale=2).alias("projected_volume"),
+        exact_ratio(12 * c("all_volume"), c("all_months"), num_scale=2).alias("volume_with_excluded"))

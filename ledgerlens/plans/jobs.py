@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import month
 from ledgerlens.operators import (
-    accounts, agreement, approximate, balances, behaviour, corrections, engagement, exploration, exposure, history, learning, patterns,
-    proximity, quality, restatements, risk, segmentation,
+    accounts, agreement, approximate, balances, behaviour, charges, corrections, engagement, exploration, exposure, history, learning, patterns,
+    proximity, quality, restatements, risk, segmentation, shifts,
 )
 from ledgerlens.plans import incremental
 from ledgerlens.session import ensure_checkpoint_dir, table_path
@@ -28,7 +28,7 @@ from ledgerlens.sources.ledger import (
 )
 from ledgerlens.sources.merged_table import merge_table, read_merged
 from ledgerlens.sources.sinks import store_table
-from ledgerlens.streaming import ledger_stream
+from ledgerlens.streaming import burst_alerts, ledger_stream
 
 LEDGER = "bank_transactions.parquet"
 LANDING = "landing_lines.parquet"
@@ -161,6 +161,13 @@ def streaming_daily_channel_volume(spark: SparkSession, folder: str) -> DataFram
     return ledger_stream.daily_channel_volume(spark, d)
 
 
+def streaming_burst_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per burst of an account's transactions, kept from the ledger stream."""
+    d = table_path(spark, "burst_alerts", folder)
+    burst_alerts.run_burst_alert_stream(spark, folder, d, file_glob=LEDGER)
+    return burst_alerts.burst_alerts(spark, d)
+
+
 def streaming_risk_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Store the account profile, then score the ledger stream against it."""
     account_profile(spark, folder)
@@ -412,6 +419,27 @@ def account_risk_proximity(spark: SparkSession, folder: str) -> DataFrame:
 def risk_rule_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return agreement.risk_rule_agreement(_tx(spark, folder))
 
+def risk_rule_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
+    return agreement.risk_rule_effectiveness(_tx(spark, folder), _corrections(spark, folder))
+
+def probable_double_charges(spark: SparkSession, folder: str) -> DataFrame:
+    return charges.probable_double_charges(corrections.apply_corrections(_dedup(spark, folder), _corrections(spark, folder)))
+
+def card_testing_cases(spark: SparkSession, folder: str) -> DataFrame:
+    return charges.card_testing_cases(_tx(spark, folder))
+
+def spending_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return shifts.spending_level_shifts(_dedup(spark, folder))
+
+def account_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.account_survival(_tx(spark, folder))
+
+def daily_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.daily_volume_anomalies(_tx(spark, folder))
+
+def annualised_projection(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.annualised_projection(_tx(spark, folder))
+
 
 # ---- publishing ----------------------------------------------------------
 
