@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 import tempfile
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
@@ -72,8 +74,8 @@ def test_streams_restart_and_replay(spark, split_ledger, expected_dedup, monkeyp
     src, base = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
     jobs_of = {"table": ledger_stream.run_ledger_stream, "accounts": ledger_stream.stream_account_totals,
                "days": ledger_stream.stream_daily_volume}
-    for path in split_ledger[:2]:
-        shutil.copy(path, src)
+    for age, path in zip((60, 30), split_ledger):  # read by age, so the second file is batch 1
+        os.utime(shutil.copy(path, src), (time.time() - age,) * 2)
     with ThreadPoolExecutor(3) as pool:  # side by side, each with its own state
         list(pool.map(lambda name: jobs_of[name](spark, src, f"{base}/{name}", max_files_per_trigger=1), jobs_of))
     ledger_stream.ledger_batch_writer(f"{base}/table")(read_raw_transactions(spark, split_ledger[1]), 1)  # delivered once more
