@@ -198,3 +198,16 @@ def test_failed_report_leaves_published_tables(spark, monkeypatch):
         jobs.publish_reports(spark, folder)
     after = rows_of([tuple(r) for r in jobs.published_report(spark, "top_accounts").collect()])
     assert after == before
+
+
+@pytest.fixture(scope="module")
+def ledger_in_parts(spark, split_ledger):
+    """A data folder whose ledger is a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.parquet(*split_ledger).repartition(3).write.parquet(f"{folder}/{jobs.LEDGER}")
+    return folder
+
+
+@pytest.mark.parametrize("name", ["live_account_segments"])
+def test_streams_read_a_ledger_in_parts(spark, ledger_in_parts, name):
+    _same(getattr(jobs, name)(spark, ledger_in_parts), getattr(jobs, name)(spark, f"{data_root()}/{SCALE}"))
