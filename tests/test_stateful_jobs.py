@@ -208,6 +208,6 @@ def ledger_in_parts(spark, split_ledger):
     return folder
 
 
-@pytest.mark.parametrize("name", ["live_account_segments", "stream_transactions_to_table", "streaming_burst_alerts", "streaming_daily_channel_volume"])
+@pytest.mark.parametrize("name", ["live_account_segments", "stream_transactions_to_table", "streaming_burst_alerts", "streaming_daily_channel_volume", "streaming_risk_alerts"])
 def test_streams_read_a_ledger_in_parts(spark, ledger_in_parts, name):
     _same(getattr(jobs, name)(spark, ledger_in_parts), getattr(jobs, name)(spark, f"{data_root()}/{SCALE}"))
