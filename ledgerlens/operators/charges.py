@@ -8,11 +8,12 @@ over many groups.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 from math import log
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,39 +44,53 @@ def probable_double_charges(rows: DataFrame, window_minutes: float = 10, max_dif
 
     Groups also hold similar amounts only: bands are at least as wide as the
     allowed difference, and each charge has copies in the bands beside its own.
-    Most charges are alone in all their groups and go no further.
+    Most charges are alone in all their groups and go no further. The others are
+    compared many groups at a time, in order of group and time.
     """
     width, share = round(window_minutes * 60_000_000), Fraction(max_difference)
     band_width = max(-log(1 - share), 1e-9) * 1.001
 
-    def repeats(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["us", "transaction_id"], ignore_index=True)
-        us, cents, original = group["us"].to_numpy(), group["cents"].to_numpy(), np.full(len(group), -1)
-        searching = np.flatnonzero(group["own"])
-        for back in range(1, len(group)):  # compare every charge with the one this many places before it
-            searching = searching[searching >= back]
-            searching = searching[us[searching] - us[searching - back] <= width]
-            if not len(searching):
-                break
-            one, other = cents[searching], cents[searching - back]
-            near = np.abs(one - other) <= np.maximum(one, other) * share.numerator // share.denominator
-            original[searching[near]] = searching[near] - back
-            searching = searching[~near]
-        found, first = group[original >= 0], group.loc[original[original >= 0]].reset_index(drop=True)
-        return found[["transaction_id", "account_id", "merchant_id", "us", "cents"]].reset_index(drop=True).assign(
-            original_id=first["transaction_id"], original_cents=first["cents"], original_us=first["us"])
+    def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent = None  # charges that those of the next batch may repeat
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch])
+            searching = np.flatnonzero(rows["own"].to_numpy())
+            if recent is not None:
+                rows, searching = pa.concat_tables([recent, rows]), searching + recent.num_rows
+            us, cents, place = [rows[name].to_numpy() for name in ("us", "cents", "place")]
+            original, back = np.full(len(us), -1), 0
+            while len(searching):  # compare every charge with the one this many places before it
+                back += 1
+                searching = searching[(searching >= back) & (place[searching] > back)]
+                searching = searching[us[searching] - us[searching - back] <= width]
+                one, other = cents[searching], cents[searching - back]
+                near = np.abs(one - other) <= np.maximum(one, other) * share.numerator // share.denominator
+                original[searching[near]] = searching[near] - back
+                searching = searching[~near]
+            found = np.flatnonzero(original >= 0)
+            later, first = rows.take(found), rows.take(original[found])
+            yield from pa.table({name: later[name] for name in ("transaction_id", "account_id", "merchant_id", "us", "cents")} | {
+                f"original_{name}": first[column] for name, column in (("id", "transaction_id"), ("cents", "cents"), ("us", "us"))}).to_batches()
+            group = max(0, len(us) - place[-1])
+            recent = rows.slice(group + np.searchsorted(us[group:], us[-1] - width))
 
     charges = timed_charges(rows).where("merchant_id is not null").select(
         "transaction_id", "account_id", "merchant_id", "us", (F.col("amount") * 100).cast("long").alias("cents"))
     part, band = time_bucket(F.col("us"), width), F.floor(F.log("cents") / band_width)
-    places = F.array(*[F.struct((part + later).alias("part"), (band + beside).alias("band"), F.lit(later == beside == 0).alias("own"))
-                       for later in (0, 1) for beside in (-1, 0, 1)])
+
+    def together(copies: DataFrame, *keys: str) -> DataFrame:
+        return copies.withColumn("charges", F.count("*").over(Window.partitionBy(*keys))).where("charges > 1").drop("charges")
+
+    near_in_time = together(charges.select("*", F.posexplode(F.array(part, part + 1)).alias("later", "part")), "account_id", "merchant_id", "part")
     keys = ["account_id", "merchant_id", "part", "band"]
-    copies = charges.withColumn("place", F.explode(places)).select("*", "place.*").drop("place")
-    together = copies.withColumn("charges", F.count("*").over(Window.partitionBy(*keys))).where("charges > 1").drop("charges")
-    found = together.groupBy(*keys).applyInPandas(
-        repeats, "transaction_id string, account_id string, merchant_id string, us long, cents long, "
-                 "original_id string, original_cents long, original_us long")
+    near = together(near_in_time.select("*", F.posexplode(F.array(band, band - 1, band + 1)).alias("beside", "band")), *keys)
+    order = ["us", F.asc_nulls_last("transaction_id")]
+    found = (near.withColumn("own", F.expr("later = 0 and beside = 0")).withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+             .sortWithinPartitions(*keys, *order).mapInArrow(
+                 repeats, "transaction_id string, account_id string, merchant_id string, us long, cents long, "
+                          "original_id string, original_cents long, original_us long"))
 
     def money(cents: str):
         return (F.col(cents).cast("decimal(20,0)") / 100).cast("decimal(18,2)")

@@ -6,6 +6,7 @@ import random
 import shutil
 import statistics
 import tempfile
+import time
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
@@ -215,3 +216,22 @@ def test_rule_effectiveness_counts_disputed_transactions(spark):
         assert r.lift == pytest.approx(hits / r.flagged / (len(disputed) / len(ids)), abs=0.0000501)
     none = agreement.risk_rule_effectiveness(tx.limit(0), feed).collect()
     assert [tuple(r)[1:] for r in none] == [(0, 0, None, None, None)] * 7
+
+
+def busy_ledger(spark, rows: int, seconds: int, merchants: int):
+    """Charges of one made-up account, evenly spread over a period, all of different amounts."""
+    n = F.col("id")
+    values = {"transaction_id": F.format_string("T%08d", n), "account_id": F.lit("busy"), "merchant_id": F.concat(F.lit("m"), n % merchants),
+              "amount": (n % 997 + 1).cast("decimal(18,2)"), "transaction_type": F.lit("Debit"),
+              "transaction_ts": F.timestamp_micros(F.lit(1_680_000_001_000_000) + n * (seconds * 1_000_000 // rows)).cast("timestamp_ntz")}
+    return spark.range(rows).select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in CANONICAL_TRANSACTIONS])
+
+
+def seconds_taken(result) -> float:
+    began = time.monotonic()
+    result.write.format("noop").mode("overwrite").save()
+    return time.monotonic() - began
+
+
+def test_many_small_groups_of_charges_take_little_time(spark):
+    assert seconds_taken(charges.probable_double_charges(busy_ledger(spark, 150_000, 3_000_000, 3))) < 30
