@@ -235,3 +235,8 @@ def seconds_taken(result) -> float:
 
 def test_many_small_groups_of_charges_take_little_time(spark):
     assert seconds_taken(charges.probable_double_charges(busy_ledger(spark, 150_000, 3_000_000, 3))) < 30
+
+
+def test_full_windows_take_little_time(spark):
+    """Going through each window again for every row would be billions of steps."""
+    assert seconds_taken(behaviour.account_velocity(busy_ledger(spark, 150_000, 80_000, 3))) < 30
