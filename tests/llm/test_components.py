@@ -1,10 +1,14 @@
 """Groups of linked items, against a plain search through the links."""
 
+import glob
 import random
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import components
+from ledgerlens.llm.common import pin
 
 
 @pytest.mark.parametrize("in_one_task", [50_000, 100, 0])
@@ -39,3 +43,15 @@ def test_groups_match_a_plain_search(spark, monkeypatch, in_one_task):
 
 def test_no_links_give_no_groups(spark):
     assert components.connected_components(spark.createDataFrame([(1, 1)], "a long, b long")).isEmpty()
+
+
+def test_stored_rows_leave_no_shuffled_data(spark):
+    def shuffled() -> set[str]:
+        return set(glob.glob(f"{spark.conf.get('spark.local.dir')}/**/shuffle_*.data", recursive=True))
+
+    before = shuffled()
+    stored = pin(spark.range(10_000).groupBy(F.col("id") % 1000).count())
+    limit = time.monotonic() + 10  # Spark deletes in the background
+    while shuffled() - before and time.monotonic() < limit:
+        time.sleep(0.1)
+    assert not shuffled() - before and stored.count() == 1000
