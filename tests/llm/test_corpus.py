@@ -260,6 +260,18 @@ def test_similar_lines_share_a_key():
             assert set(keys[owner == 0]) & set(keys[owner == 1]), (line, other)
 
 
+def test_shared_keys_are_short_and_complete(spark):
+    """What travels packed comes out as if all keys had been compared in one place."""
+    lines = [prose(12, n) + " " + prose(6, n % 40) for n in range(300)]
+    rows = spark.createDataFrame([(n, line) for n, line in enumerate(lines)], "doc_id long, text string").repartition(5)
+    keys, owner = line_dedup.run_keys([line.split(" ") for line in lines])
+    lines_of = {}
+    for key, line in zip((keys >> np.uint64(24)).tolist(), owner.tolist()):
+        lines_of.setdefault(key, set()).add(int(np.uint64(line_dedup.line_id(lines[line])).astype(np.int64)))
+    expected = {(key, line) for key, found in lines_of.items() if len(found) > 1 for line in found}
+    assert expected and sorted(map(tuple, line_dedup.shared_keys(rows).collect())) == sorted(expected)
+
+
 def test_fingerprints_group_like_brute_force(documents):
     found = [r for r in simhash.near_duplicates(documents).collect() if r.doc_id is not None]
     prints = {r.doc_id: int(r.fingerprint, 16) for r in found}
