@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import behaviour, exploration, learning, patterns, quality, risk, segmentation
+from ledgerlens.operators import agreement, behaviour, exploration, learning, patterns, quality, risk, segmentation
 from ledgerlens.sources.ledger import load_transactions
 from tests.conftest import data_root
 
@@ -66,6 +66,15 @@ def test_first_use_is_a_grouped_minimum(tx):
     assert "partial_min" in p
 
 
+def test_rule_reports_deduplicate_the_ledger_once(tx):
+    # the deduplicated rows are stored, so only the four reads for rules over all delivered rows are left
+    feed = tx.select("transaction_id", F.lit("chargeback").alias("reason")).limit(5)
+    for report in (agreement.risk_rule_effectiveness(tx, feed.localCheckpoint()),):
+        p = plan(report)
+        assert "max(struct(received_at" not in p
+        assert p.count("FileScan") == 4
+
+
 def test_rows_of_a_busy_account_are_split(spark):
     """One account with half of all rows is joined by several tasks."""
     settings = {
