@@ -69,7 +69,7 @@ def test_first_use_is_a_grouped_minimum(tx):
 def test_rule_reports_deduplicate_the_ledger_once(tx):
     # the deduplicated rows are stored, so only the four reads for rules over all delivered rows are left
     feed = tx.select("transaction_id", F.lit("chargeback").alias("reason")).limit(5)
-    for report in (agreement.risk_rule_effectiveness(tx, feed.localCheckpoint()),):
+    for report in (agreement.risk_rule_agreement(tx), agreement.risk_rule_effectiveness(tx, feed.localCheckpoint())):
         p = plan(report)
         assert "max(struct(received_at" not in p
         assert p.count("FileScan") == 4
