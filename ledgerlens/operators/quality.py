@@ -40,11 +40,17 @@ def deduplicate_transactions(tx: DataFrame, extra_keys: tuple[str, ...] = ()) ->
 
 
 def conflicting_duplicates(tx: DataFrame) -> DataFrame:
-    """Ids whose repeated rows differ in content (not just arrival time)."""
-    version = F.struct(*[F.col(c) for c in CANONICAL_NAMES if c != "received_at"])
-    g = tx.groupBy("transaction_id").agg(
+    """Ids whose repeated rows differ in content (not just arrival time).
+
+    Versions are told apart by a SHA-256 digest of all their columns, so the
+    aggregate holds a short key for every row instead of the whole row.
+    """
+    content = F.to_json(F.struct(*[c for c in CANONICAL_NAMES if c not in ("transaction_id", "received_at")]),
+                        {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    rows = tx.select("transaction_id", "amount", F.unhex(F.sha2(content, 256)).alias("version"))
+    g = rows.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("occurrences"),
-        F.count_distinct(version).alias("versions"),
+        F.count_distinct("version").alias("versions"),
         F.max("amount").alias("mx"), F.min("amount").alias("mn"))
     return g.where(F.col("versions") >= 2).select(
         "transaction_id", "occurrences", "versions",

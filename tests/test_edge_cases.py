@@ -179,3 +179,15 @@ def test_results_survive_repartitioning(edge):
 def test_transaction_time_layouts(spark, text, want):
     df = spark.createDataFrame([(text,)], "s string")
     assert df.select(parse_transaction_time(F.col("s")).alias("ts")).first().ts == want
+
+
+def test_conflicting_versions_differ_in_any_column_but_arrival(spark):
+    # Made-up rows: the same value in another column, times a microsecond apart, and a mere resend.
+    plain = ("A", Decimal("1.00"), datetime(2024, 1, 1), "Debit", "ATM", 1, None, None, None)
+    moment = (*plain[:2], datetime(2024, 1, 1, 0, 0, 0, 1), *plain[3:])
+    early, late = datetime(2024, 2, 1), datetime(2024, 2, 2)
+    rows = [("moved", *plain, "x", None, early), ("moved", *plain, None, "x", early),
+            ("moment", *plain, "x", "y", early), ("moment", *moment, "x", "y", early), ("moment", *moment, "x", "y", late),
+            ("resent", *plain, "x", "y", early), ("resent", *plain, "x", "y", late)]
+    found = quality.conflicting_duplicates(spark.createDataFrame(rows, CANONICAL_TRANSACTIONS)).collect()
+    assert {tuple(r) for r in found} == {("moved", 2, 2, Decimal("0.00")), ("moment", 3, 2, Decimal("0.00"))}

@@ -66,6 +66,12 @@ def test_first_use_is_a_grouped_minimum(tx):
     assert "partial_min" in p
 
 
+def test_compared_versions_are_short_keys(tx):
+    # whole rows as keys would fill the memory of every task that reads the ledger
+    aggregates = [line for line in plan(quality.conflicting_duplicates(tx)).split("\n") if "Aggregate(" in line]
+    assert aggregates and not any("ip_address" in line for line in aggregates)
+
+
 def test_rule_reports_deduplicate_the_ledger_once(tx):
     # the deduplicated rows are stored, so only the four reads for rules over all delivered rows are left
     feed = tx.select("transaction_id", F.lit("chargeback").alias("reason")).limit(5)
