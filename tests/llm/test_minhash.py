@@ -48,5 +48,18 @@ def test_groups_match_all_pairs(spark):
     assert minhash.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_unlike_copies_do_not_meet(spark):
+    """Made-up sets that share over half of their shingles, and two that are linked."""
+    choose = random.Random(3)
+    pool = [choose.randrange(-2**63, 2**63) for _ in range(121)]
+    sets = {n: sorted(choose.sample(pool[:120], 85)) for n in range(100)}
+    sets[100] = sorted({*sets[99][1:], pool[120]})
+    rows = spark.createDataFrame(list(sets.items()), "item long, shingles array<long>")
+    postings = spark.createDataFrame([(1, n) for n in sets], "bucket long, item long")
+    roots = spark.createDataFrame([], "item long, root long")
+    found = {tuple(sorted(row)) for row in minhash.remaining_pairs(postings, roots, rows, 85).collect()}
+    assert (99, 100) in found and len(found) < 10
+
+
 def test_overlooked_pairs_stay_rare():
     assert minhash.least_matches(0.85) == 21 and minhash.least_matches(0.2) == 1 and minhash.least_matches(1.0) == minhash.PLACES
