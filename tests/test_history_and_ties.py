@@ -77,3 +77,18 @@ def test_rule_agreement_gathers_each_rule(tx):
         used.setdefault(r.account_id, []).append((r.device_id, r.transaction_ts))
     assert {n for n, r in rows.items() if r.new_device} == first
     assert all(r.rules_raised == sum(r[rule] for rule in RULES) >= 1 for r in rows.values())
+
+
+def test_proximity_takes_few_steps(spark, monkeypatch):
+    """Made-up accounts in a ring of shared devices, one of them flagged."""
+    count = 12
+    links = spark.createDataFrame([(f"A{(n + at) % count}", "device_id", f"D{n}") for n in range(count) for at in (0, 1)],
+                                  "account_id string, kind string, value string")
+    flags = spark.createDataFrame([(f"A{n}", int(n == 0)) for n in range(count)], "account_id string, flagged int")
+    steps, group = [], type(links).groupBy
+    monkeypatch.setattr(type(links), "groupBy", lambda rows, *keys: (steps.append(keys), group(rows, *keys))[1])
+    scores = {r.account_id: r.proximity for r in proximity.spread_proximity(links, flags).collect()}
+    for n in range(count):
+        near = (scores[f"A{(n - 1) % count}"] + 2 * scores[f"A{n}"] + scores[f"A{(n + 1) % count}"]) / 4
+        assert abs(scores[f"A{n}"] - (0.5 * (n == 0) + 0.5 * near)) <= 2e-3 * scores[f"A{n}"]
+    assert steps.count(("link",)) <= 12
