@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import approximate, behaviour, learning
+from ledgerlens.operators import approximate, behaviour, learning, quality
 from ledgerlens.sources.ledger import load_transactions
 from tests.conftest import data_root
 
@@ -124,3 +124,26 @@ def test_anomaly_model_scores_every_row(tx):
 def test_forecast_one_row_per_channel(tx):
     out = learning.monthly_volume_forecast(tx).collect()
     assert len({r.channel for r in out}) == len(out) and out
+
+
+def test_sessions_of_a_small_ledger(spark):
+    # made-up transactions: (account, minute, amount, channel)
+    rows = [("A", 0, 1, "ATM"), ("A", 30, None, "ATM"), ("A", 60, 2, "Online"), ("A", 91, None, None), ("A", 91, None, None),
+            ("A", 130, 4, "ATM"), ("B", 29, 8, "Branch"), ("B", 31, 16, "Branch"), (None, 5, 1, "ATM")]
+    ledger = spark.createDataFrame(rows, "account_id string, minute int, amount int, channel string").select(
+        "account_id", F.expr("timestamp_ntz'1969-12-31 23:00:00' + make_interval(0, 0, 0, 0, 0, minute)").alias("transaction_ts"),
+        F.col("amount").cast("decimal(18,2)").alias("amount"), "channel")
+    found = behaviour.account_sessions(ledger).orderBy("account_id", "session_start").collect()
+    begin = found[0].session_start
+    minutes = [((r.session_start - begin).total_seconds() / 60, (r.session_end - begin).total_seconds() / 60) for r in found]
+    assert minutes == [(0, 60), (91, 91), (130, 130), (29, 31)]
+    assert [(r.account_id, r.transactions, r.total_amount, r.channels) for r in found] == [
+        ("A", 3, 3, 2), ("A", 2, None, 0), ("A", 1, 4, 1), ("B", 2, 24, 1)]
+
+
+def test_versions_of_some_columns_are_those_of_all(tx):
+    columns = ["transaction_id", "account_id", "amount", "channel"]
+    some = quality.deduplicate_transactions(tx, columns=columns[1:])
+    every = quality.deduplicate_transactions(tx).select(columns)
+    assert some.columns == columns
+    assert some.exceptAll(every).isEmpty() and every.exceptAll(some).isEmpty()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import agreement, behaviour, exploration, learning, patterns, quality, risk, segmentation
+from ledgerlens.plans import jobs
 from ledgerlens.sources.ledger import load_transactions
 from tests.conftest import data_root
 
@@ -53,6 +54,13 @@ def test_scan_reads_only_needed_columns(tx):
     assert "ip_address" not in read_schema and "transaction_date" not in read_schema
 
 
+def test_sessions_keep_little_in_memory(spark):
+    # the ledger's descriptive columns are not carried along, and sessions come from running totals, not from a table of them
+    p = plan(jobs.account_sessions(spark, f"{data_root()}/sf0.01"))
+    assert "device_id" not in p and "account_balance" not in p
+    assert p.index("Window [") < p.index("HashAggregate")
+
+
 def test_tier_window_sees_monthly_aggregates(tx):
     # the running-total window must sit on per-(account, month) sums, never on raw rows
     p = plan(risk.account_tier_transitions(tx))
