@@ -26,7 +26,8 @@ def ledger_history(tx: DataFrame, corrections_raw: DataFrame) -> DataFrame:
     moments that changed nothing are left out. Repeated records are dropped first.
     """
     c = F.col
-    records = tx.select("transaction_id", c("received_at").alias("at"), F.struct(*VERSION_ORDER).alias("record")).distinct()
+    records = tx.select("transaction_id", *VERSION_ORDER).distinct().select(
+        "transaction_id", c("received_at").alias("at"), F.struct(*VERSION_ORDER).alias("record"))
     changes = normalize_corrections(corrections_raw).where("op_kind <> 'other'").select(
         "transaction_id", c("changed_at").alias("at"), (c("op_kind") == "delete").alias("deletes"), *[
             F.when((c("op_kind") == "update") & c(name).isNotNull(), F.struct("changed_at", "correction_id", name)).alias(f"new_{name}")

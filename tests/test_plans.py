@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import agreement, behaviour, exploration, learning, patterns, quality, risk, segmentation
+from ledgerlens.operators import agreement, behaviour, exploration, history, learning, patterns, quality, risk, segmentation
 from ledgerlens.plans import jobs
-from ledgerlens.sources.ledger import load_transactions
+from ledgerlens.sources.ledger import load_transactions, read_corrections
 from tests.conftest import data_root
 
 
@@ -61,6 +63,12 @@ def test_sessions_keep_little_in_memory(spark):
     assert p.index("Window [") < p.index("HashAggregate")
 
 
+def test_history_drops_repeats_by_plain_columns(spark, tx):
+    # a nested record as the key makes each entry of the table in memory larger
+    p = plan(history.ledger_history(tx, read_corrections(spark, f"{data_root()}/sf0.01/txn_corrections.parquet")))
+    assert any("ip_address#" in keys for keys in re.findall(r" HashAggregate\(keys=\[(.*?)\]", p))
+
+
 def test_tier_window_sees_monthly_aggregates(tx):
     # the running-total window must sit on per-(account, month) sums, never on raw rows
     p = plan(risk.account_tier_transitions(tx))
